@@ -18,6 +18,9 @@ parser does (a literal tab, CR or LF becomes a space) and then entity-decoded.
 
 Every pattern is matched by ``java.util.regex`` with character-class loops only, which
 run iteratively, so lines of any length do not exhaust the stack.
+
+Expressions are written as Spark SQL text (functions ending in ``_sql``) and turned into
+columns with one ``expr`` call each, which keeps building a plan cheap.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ ELEMENT_LINE = (
     f"\\A{_S}*<({_NAME})(?:{_S}+{_NAME}{_S}*={_S}*{_VALUE})*{_S}*"
     f"(?:/>|>[^<]*</\\1{_S}*>){_S}*\\z"
 )
+# A self-closing line end, where ']]>' can only sit inside attribute values.
+SELF_CLOSED_END = f"/>{_S}*\\z"
 # Characters XML 1.0 forbids anywhere in a document. A separate scan is cheaper than
 # excluding them inside the element pattern.
 ILLEGAL_CHAR = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]"
@@ -53,124 +58,157 @@ UNUSUAL_AMPERSAND = (
 CDATA_END = "]]>"
 # One attribute: name in group 1, quoted value in group 2.
 ATTRIBUTE = f"{_S}({_NAME}){_S}*={_S}*(\"[^\"]*\"|'[^']*')"
-# A character reference: the digits after '&#', with a leading 'x' for hex.
-CHAR_REF = "&#(x?[0-9a-fA-F]+);"
+# Character references by base, digits without leading zeros in group 1.
+HEX_REF = "&#x0*([0-9a-fA-F]+);"
+DECIMAL_REF = "&#0*([0-9]+);"
 # Any entity or character reference, name in group 1.
 ENTITY_REF = "&([^;]*);"
 # The predefined entities and their characters; '&amp;' is decoded last.
 NAMED_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"))
 # Character references common enough to replace directly: line feed, written two ways.
 COMMON_CHAR_REFS = (("&#xA;", "\n"), ("&#10;", "\n"))
-# Stands in for a referenced '&' until '&amp;' is decoded; it is not a legal XML character,
-# so it never occurs in a decoded well-formed value.
-_AMP_HOLDER = "￿"
+# Stands in for a referenced '&' until '&amp;' is decoded. U+0001 is not a legal XML
+# character, so it never occurs in a decoded well-formed value.
+AMP_HOLDER = "\u0001"
+# Attribute-value normalisation: CRLF, CR, LF and tab each become one space.
+ATTRIBUTE_BREAK = "\\r\\n?|[\\t\\n]"
+
+
+def sql_str(text: str) -> str:
+    """``text`` as a Spark SQL string literal (backslashes, quotes and controls escaped)."""
+    out = []
+    for ch in text:
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif ord(ch) < 0x20 or (0x7F <= ord(ch) <= 0xFFFF and not ch.isprintable()):
+            out.append(f"\\u{ord(ch):04X}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
 
+def _hex_value_sql(d: str) -> str:
+    return f"CASE WHEN length({d}) > 8 THEN -1L ELSE CAST(conv({d}, 16, 10) AS BIGINT) END"
 
-def _code_point(ref: Column) -> Column:
-    """Code point of a character reference body such as ``x3E`` or ``60``; -1 if out of range."""
-    is_hex = ref.startswith("x")
-    digits = F.when(is_hex, F.substring(ref, 2, 1 << 30)).otherwise(ref)
-    digits = F.regexp_replace(digits, "^0+(?=.)", "")
-    too_long = F.length(digits) > F.when(is_hex, F.lit(8)).otherwise(F.lit(10))
-    value = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
-    return F.when(too_long, F.lit(-1)).otherwise(value)
 
+def _decimal_value_sql(d: str) -> str:
+    return f"CASE WHEN length({d}) > 10 THEN -1L ELSE CAST({d} AS BIGINT) END"
 
-def _legal_code_point(cp: Column) -> Column:
+
+def _legal_code_point_sql(cp: str) -> str:
     return (
-        cp.isin(0x9, 0xA, 0xD)
-        | cp.between(0x20, 0xD7FF)
-        | cp.between(0xE000, 0xFFFD)
-        | cp.between(0x10000, 0x10FFFF)
+        f"({cp} IN (9, 10, 13) OR {cp} BETWEEN 32 AND 55295 "
+        f"OR {cp} BETWEEN 57344 AND 65533 OR {cp} BETWEEN 65536 AND 1114111)"
     )
 
 
-def references_ok(value: Column) -> Column:
+def references_ok_sql(v: str) -> str:
     """Every '&' starts a predefined entity or a reference to a legal character."""
-    refs = F.array_distinct(F.regexp_extract_all(value, F.lit(CHAR_REF), 1))
-    exact = ~value.rlike(BAD_AMPERSAND) & F.forall(refs, lambda r: _legal_code_point(_code_point(r)))
-    return ~value.rlike(UNUSUAL_AMPERSAND) | exact
+    code_points = (
+        f"concat(transform(regexp_extract_all({v}, {sql_str(HEX_REF)}, 1), d -> {_hex_value_sql('d')}), "
+        f"transform(regexp_extract_all({v}, {sql_str(DECIMAL_REF)}, 1), d -> {_decimal_value_sql('d')}))"
+    )
+    exact = (
+        f"(NOT {v} RLIKE {sql_str(BAD_AMPERSAND)} "
+        f"AND forall({code_points}, cp -> {_legal_code_point_sql('cp')}))"
+    )
+    return f"(NOT {v} RLIKE {sql_str(UNUSUAL_AMPERSAND)} OR {exact})"
 
 
-def has_element_shape(value: Column) -> Column:
+def has_element_shape_sql(v: str) -> str:
     """The line is one element with well-formed tags, quoting and characters."""
-    no_cdata_end = (F.instr(value, CDATA_END) == 0) | value.rlike(f"/>{_S}*\\z")
-    return value.rlike(ELEMENT_LINE) & ~value.rlike(ILLEGAL_CHAR) & no_cdata_end
+    no_cdata_end = f"(instr({v}, {sql_str(CDATA_END)}) = 0 OR {v} RLIKE {sql_str(SELF_CLOSED_END)})"
+    return f"({v} RLIKE {sql_str(ELEMENT_LINE)} AND NOT {v} RLIKE {sql_str(ILLEGAL_CHAR)} AND {no_cdata_end})"
 
 
-def is_element_line(value: Column) -> Column:
-    """True when the line is exactly one well-formed XML element (see module docstring)."""
-    names = F.regexp_extract_all(value, F.lit(ATTRIBUTE), 1)
-    return (
-        has_element_shape(value)
-        & references_ok(value)
-        & (F.size(F.array_distinct(names)) == F.size(names))
-    )
+def attribute_names_sql(v: str) -> str:
+    """Names of the attributes of a well-formed element line, in document order."""
+    return f"regexp_extract_all({v}, {sql_str(ATTRIBUTE)}, 1)"
 
 
-def attribute_names(value: Column) -> Column:
-    """Names of the attributes of a well-formed element line, in document order."""
-    return F.regexp_extract_all(value, F.lit(ATTRIBUTE), 1)
+def attribute_values_sql(v: str) -> str:
+    """Quoted raw values of the attributes, aligned with :func:`attribute_names_sql`."""
+    return f"regexp_extract_all({v}, {sql_str(ATTRIBUTE)}, 2)"
 
 
-def attribute_values(value: Column) -> Column:
-    """Quoted raw values of the attributes, aligned with :func:`attribute_names`."""
-    return F.regexp_extract_all(value, F.lit(ATTRIBUTE), 2)
+def unique_names_sql(names: str) -> str:
+    """No attribute name repeats."""
+    return f"(size(array_distinct({names})) = size({names}))"
 
 
-def _decode_reference(name: Column) -> Column:
-    cp = _code_point(F.substring(name, 2, 1 << 30))
-    as_char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-    return F.when(name.startswith("#"), F.when(cp == 38, F.lit(_AMP_HOLDER)).otherwise(as_char)).otherwise(
-        F.concat(F.lit("&"), name, F.lit(";"))
-    )
+def is_element_line_sql(v: str) -> str:
+    """True when the line is exactly one well-formed XML element (see module docstring)."""
+    names = attribute_names_sql(v)
+    return f"({has_element_shape_sql(v)} AND {references_ok_sql(v)} AND {unique_names_sql(names)})"
+
 
+def quoted_attribute_sql(names: str, values: str, name: str) -> str:
+    """Raw quoted value of attribute ``name``; null when the element lacks it."""
+    pos = f"array_position({names}, {sql_str(name)})"
+    return f"CASE WHEN {pos} > 0 THEN get({values}, CAST({pos} - 1 AS INT)) END"
 
-def _decode_char_refs(text: Column) -> Column:
-    """Replace every character reference; a referenced '&' becomes a placeholder."""
-    pieces = F.split(text, ENTITY_REF, -1)
-    refs = F.regexp_extract_all(text, F.lit(ENTITY_REF), 1)
-    decoded = F.concat(F.transform(refs, _decode_reference), F.array(F.lit("")))
-    return F.array_join(F.zip_with(pieces, decoded, lambda p, d: F.concat(p, d)), "")
 
+def unquote_attribute_sql(q: str) -> str:
+    """Strip the quotes of a raw value and normalise its white space."""
+    return f"regexp_replace(substring({q}, 2, length({q}) - 2), {sql_str(ATTRIBUTE_BREAK)}, ' ')"
 
-def decode_entities(text: Column) -> Column:
-    """Replace entity and character references as one pass would (``&amp;lt;`` gives ``&lt;``).
 
-    Plain replacements handle the named entities and line feeds; the general
-    character-reference decoder runs only on values that still hold ``&#``. ``&amp;`` is
-    decoded last so that its output never starts another reference.
+def _decode_char_refs_sql(t: str) -> str:
+    """Replace every character reference; named entities are re-emitted for plain replacement."""
+    ref_value = (
+        "CASE WHEN startswith(r, '#x') THEN " + _hex_value_sql("substring(r, 3)")
+        + " WHEN startswith(r, '#') THEN " + _decimal_value_sql("substring(r, 2)") + " END"
+    )
+    as_text = (
+        "CASE WHEN cp IS NULL THEN concat('&', r, ';') "
+        f"WHEN cp = 38 THEN {sql_str(AMP_HOLDER)} "
+        "ELSE decode(unhex(lpad(hex(cp), 8, '0')), 'UTF-32') END"
+    )
+    refs = f"regexp_extract_all({t}, {sql_str(ENTITY_REF)}, 1)"
+    decoded = f"zip_with({refs}, transform({refs}, r -> {ref_value}), (r, cp) -> {as_text})"
+    pieces = f"split({t}, {sql_str(ENTITY_REF)}, -1)"
+    return f"array_join(zip_with({pieces}, concat({decoded}, array('')), (p, d) -> concat(p, d)), '')"
+
+
+def decode_entities_sql(text: str) -> list[str]:
+    """Steps that replace entity and character references as one pass would.
+
+    Returns expressions to apply in order, each reading the previous result as ``__t__``
+    (the first reads ``text``). Plain replacements handle the named entities and line
+    feeds; the general character-reference decoder runs only on values that still hold
+    ``&#``. ``&amp;`` is decoded last so that its output never starts another reference.
     """
-    t = text
+    first = text
     for ref, char in COMMON_CHAR_REFS:
-        t = F.replace(t, F.lit(ref), F.lit(char))
-    t = F.when(F.instr(t, "&#") > 0, _decode_char_refs(t)).otherwise(t)
+        first = f"replace({first}, {sql_str(ref)}, {sql_str(char)})"
+    second = f"CASE WHEN instr(__t__, '&#') > 0 THEN {_decode_char_refs_sql('__t__')} ELSE __t__ END"
+    third = "__t__"
     for ref, char in NAMED_ENTITIES:
-        t = F.replace(t, F.lit(ref), F.lit(char))
-    t = F.replace(F.replace(t, F.lit("&amp;"), F.lit("&")), F.lit(_AMP_HOLDER), F.lit("&"))
-    return F.when(F.instr(text, "&") == 0, text).otherwise(t)
-
+        third = f"replace({third}, {sql_str(ref)}, {sql_str(char)})"
+    third = f"replace(replace({third}, '&amp;', '&'), {sql_str(AMP_HOLDER)}, '&')"
+    return [first, second, third]
 
-def normalize_attribute(raw: Column) -> Column:
-    """XML attribute-value normalisation: CRLF, CR, LF and tab each become one space."""
-    return F.regexp_replace(raw, "\\r\\n?|[\\t\\n]", " ")
 
+def decode_entities_chain_sql(text: str) -> str:
+    """:func:`decode_entities_sql` nested into one expression, for light use."""
+    expr = text
+    for i, step in enumerate(decode_entities_sql(text)):
+        expr = step if i == 0 else step.replace("__t__", f"({expr})")
+    return expr
 
-def quoted_attribute(names: Column, values: Column, name: str) -> Column:
-    """Raw quoted value of attribute ``name``; null when the element lacks it."""
-    pos = F.array_position(names, name)
-    return F.when(pos > 0, F.get(values, (pos - 1).cast("int")))
 
+# Column wrappers for single-expression use ----------------------------------------------
 
-def unquote_attribute(quoted: Column) -> Column:
-    """Strip the quotes of a raw value and normalise its white space."""
-    return normalize_attribute(F.substring(quoted, F.lit(2), F.length(quoted) - 2))
 
+def is_element_line(value: str) -> Column:
+    """True when the line in column ``value`` is exactly one well-formed XML element."""
+    return F.expr(is_element_line_sql(f"`{value}`"))
 
-def attribute(names: Column, values: Column, name: str) -> Column:
-    """Decoded value of attribute ``name``; null when the element lacks it.
 
-    A single expression for light use; :func:`tagpulse.operators.posts.parse_lines`
-    stages the same steps so each runs once per line.
-    """
-    return decode_entities(unquote_attribute(quoted_attribute(names, values, name)))
+def attribute(value: str, name: str) -> Column:
+    """Decoded value of attribute ``name`` of the element line in column ``value``."""
+    v = f"`{value}`"
+    raw = unquote_attribute_sql(quoted_attribute_sql(attribute_names_sql(v), attribute_values_sql(v), name))
+    return F.expr(decode_entities_chain_sql(raw))

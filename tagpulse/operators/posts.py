@@ -12,16 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import parse_long, tokenize_tags
+from tagpulse.functions.text import parse_long_sql, tokenize_tags_sql
 from tagpulse.functions.xml import (
-    attribute_names,
-    attribute_values,
-    decode_entities,
-    has_element_shape,
+    attribute_names_sql,
+    attribute_values_sql,
+    decode_entities_sql,
+    has_element_shape_sql,
     is_element_line,
-    references_ok,
-    quoted_attribute,
-    unquote_attribute,
+    quoted_attribute_sql,
+    references_ok_sql,
+    unique_names_sql,
+    unquote_attribute_sql,
 )
 
 QUESTION = "1"
@@ -48,57 +49,51 @@ def parse_lines(
     decoding. Each stage reads the previous one's columns, which the optimizer keeps
     as separate projections rather than inlining expensive expressions twice.
     """
-    wanted = ["Id", "PostTypeId", "ParentId", "Score", "OwnerUserId", "Tags", *attributes]
-    wanted = list(dict.fromkeys(wanted))
+    wanted = list(dict.fromkeys(["Id", "PostTypeId", "ParentId", "Score", "OwnerUserId", "Tags", *attributes]))
     slots = {name: f"_a{i}" for i, name in enumerate(wanted)}
     carry = [F.col(c) for c in keep] + [F.col("value")]
-    value = F.col("value")
+    v = "`value`"
     staged = lines.select(
         *carry,
-        has_element_shape(value).alias("_shape"),
-        references_ok(value).alias("_refs_ok"),
-        attribute_names(value).alias("_names"),
+        F.expr(has_element_shape_sql(v)).alias("_shape"),
+        F.expr(references_ok_sql(v)).alias("_refs_ok"),
+        F.expr(attribute_names_sql(v)).alias("_names"),
     )
     staged = staged.select(
         *carry,
-        (
-            F.col("_shape")
-            & F.col("_refs_ok")
-            & (F.size(F.array_distinct("_names")) == F.size("_names"))
-        ).alias("_ok"),
+        F.expr(f"_shape AND _refs_ok AND {unique_names_sql('_names')}").alias("_ok"),
         "_names",
     )
     staged = staged.select(
         *carry,
         "_ok",
-        F.when(F.col("_ok"), F.col("_names")).alias("_names"),
-        F.when(F.col("_ok"), attribute_values(value)).alias("_values"),
+        F.expr("CASE WHEN _ok THEN _names END").alias("_names"),
+        F.expr(f"CASE WHEN _ok THEN {attribute_values_sql(v)} END").alias("_values"),
     )
     staged = staged.select(
         *carry,
         "_ok",
-        *[quoted_attribute(F.col("_names"), F.col("_values"), n).alias(s) for n, s in slots.items()],
-    )
-    staged = staged.select(
-        *carry, "_ok", *[unquote_attribute(F.col(s)).alias(s) for s in slots.values()]
-    )
-    staged = staged.select(
-        *carry, "_ok", *[decode_entities(F.col(s)).alias(s) for s in slots.values()]
+        *[F.expr(quoted_attribute_sql("_names", "_values", n)).alias(s) for n, s in slots.items()],
     )
+    staged = staged.select(*carry, "_ok", *[F.expr(unquote_attribute_sql(s)).alias(s) for s in slots.values()])
+    for step in decode_entities_sql("__t__"):
+        staged = staged.select(
+            *carry, "_ok", *[F.expr(step.replace("__t__", f"`{s}`")).alias(s) for s in slots.values()]
+        )
 
-    def attr(name: str) -> Column:
-        return F.col(slots[name])
+    def attr(name: str) -> str:
+        return f"`{slots[name]}`"
 
     fields = [
         F.col("_ok").alias("is_post"),
-        parse_long(attr("Id")).alias("id"),
-        attr("PostTypeId").alias("post_type"),
-        parse_long(attr("ParentId")).alias("parent_id"),
-        parse_long(attr("Score")).alias("score"),
-        parse_long(attr("OwnerUserId")).alias("owner_id"),
-        tokenize_tags(attr("Tags")).alias("tags"),
-        attr("OwnerUserId").alias("owner_raw"),
-    ] + [attr(a).alias(a) for a in attributes]
+        F.expr(parse_long_sql(attr("Id"))).alias("id"),
+        F.col(slots["PostTypeId"]).alias("post_type"),
+        F.expr(parse_long_sql(attr("ParentId"))).alias("parent_id"),
+        F.expr(parse_long_sql(attr("Score"))).alias("score"),
+        F.expr(parse_long_sql(attr("OwnerUserId"))).alias("owner_id"),
+        F.expr(tokenize_tags_sql(attr("Tags"))).alias("tags"),
+        F.col(slots["OwnerUserId"]).alias("owner_raw"),
+    ] + [F.col(slots[a]).alias(a) for a in attributes]
     passthrough = [F.col(c) for c in keep] + ([F.col("value")] if keep_value else [])
     # The generator is a barrier: filters on its output are not pushed into the stages.
     return staged.select(*passthrough, F.inline(F.array(F.struct(*fields))))
@@ -122,7 +117,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     ``value`` and ``batch_id`` are copied unchanged; repeated lines give repeated rows.
     Only the well-formedness check runs, not the attribute decoding.
     """
-    return lines.where(~is_element_line(F.col("value"))).select("value", "batch_id")
+    return lines.where(~is_element_line("value")).select("value", "batch_id")
 
 
 def questions(posts: DataFrame) -> DataFrame:
@@ -147,24 +142,26 @@ def question_lookup(posts: DataFrame) -> DataFrame:
     )
 
 
-def valid_answers(posts: DataFrame) -> DataFrame:
-    """``(parent_id, score, owner_id)`` of answers the top-tags job counts.
+def is_valid_answer() -> Column:
+    """An answer the top-tags job counts.
 
     Parent and score must be integers; the owner must be an integer other than -1
     (owner 0 is a real user). Missing, empty and non-integer owners drop the answer.
     """
     return (
-        answers(posts)
-        .where(
-            F.col("parent_id").isNotNull()
-            & F.col("score").isNotNull()
-            & F.col("owner_id").isNotNull()
-            & (F.col("owner_id") != -1)
-        )
-        .select("parent_id", "score", "owner_id")
+        (F.col("post_type") == ANSWER)
+        & F.col("parent_id").isNotNull()
+        & F.col("score").isNotNull()
+        & F.col("owner_id").isNotNull()
+        & (F.col("owner_id") != -1)
     )
 
 
+def valid_answers(posts: DataFrame) -> DataFrame:
+    """``(parent_id, score, owner_id)`` of the answers the top-tags job counts."""
+    return posts.where(is_valid_answer()).select("parent_id", "score", "owner_id")
+
+
 def rejected_posts(parsed: DataFrame) -> DataFrame:
     """Well-formed questions and answers that lack a field their projection needs.
 
