@@ -66,13 +66,8 @@ def tag_count_deltas_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     p = views.narrow_posts(master_posts(spark, data_dir))
     deltas = tags.count_tags(tags.question_tag_rows(p), "batch_id")
     store = views.new_store(spark, "tag_count_deltas_by_batch")
-    path = f"{store.root}/deltas/{views.TAG_COUNTS}"
-    deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-    return (
-        spark.read.schema(f"{tables.TAG_COUNT_SCHEMA}, batch_id BIGINT")
-        .parquet(path)
-        .select("batch_id", "tag", "count")
-    )
+    store.write_deltas(views.TAG_COUNTS, deltas)
+    return store.deltas(views.TAG_COUNTS, tables.TAG_COUNT_SCHEMA).select("batch_id", "tag", "count")
 
 
 def orphan_answers(spark: SparkSession, data_dir: str) -> DataFrame:

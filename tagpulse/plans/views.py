@@ -205,7 +205,7 @@ def increment_tag_counts(spark: SparkSession, data_dir: str, cutoff: int = STORE
     store = new_store(spark, "increment_tag_counts")
     p = narrow_posts(master_posts(spark, data_dir))
     per_batch = tags.count_tags(tags.question_tag_rows(p.where(F.col("batch_id") > cutoff)), "batch_id")
-    per_batch.write.partitionBy("batch_id").parquet(f"{store.root}/deltas/{TAG_COUNTS}")
+    store.write_deltas(TAG_COUNTS, per_batch)
     recorded = store.deltas(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, above=cutoff)
     return increments.apply_tag_count_delta(tables.tag_count_store(spark, data_dir), recorded)
 

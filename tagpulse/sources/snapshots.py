@@ -38,6 +38,13 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Add a ``_SUCCESS`` marker to ``folder`` if it has none."""
+    fs, p = _fs(spark, f"{folder}/_SUCCESS")
+    if not fs.exists(p):
+        fs.create(p).close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -104,6 +111,26 @@ class ViewStore:
         """Store the delta of one batch, replacing any earlier write of the same batch."""
         delta.write.mode("overwrite").parquet(self.delta_dir(view, batch_id))
 
+    def write_deltas(self, view: str, deltas: DataFrame) -> list[int]:
+        """Store the deltas of several batches at once (``deltas`` has a ``batch_id`` column).
+
+        Only the batches present are replaced (dynamic partition overwrite), and each gets
+        its completion marker after the whole write succeeded. Returns the batch ids.
+        """
+        root = f"{self.root}/deltas/{view}"
+        (
+            deltas.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(root)
+        )
+        written = []
+        for d in list_dirs(self.spark, root):
+            if d.startswith("batch_id="):
+                mark_complete(self.spark, f"{root}/{d}")
+                written.append(int(d.split("=", 1)[1]))
+        return written
+
     def deltas(self, view: str, schema: str, above: int | None = None) -> DataFrame:
         """All complete deltas of ``view`` with ``batch_id`` above ``above``, tagged by batch."""
         root = f"{self.root}/deltas/{view}"
