@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import post_time
-from tagpulse.operators import posts, quality, tags, users
+from tagpulse.operators import graph, posts, quality, tags, users
 from tagpulse.plans import views
 from tagpulse.plans.common import (
     log_posts,
@@ -101,6 +101,22 @@ def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_pair_counts(views.narrow_posts(master_posts(spark, data_dir)))
 
 
+def tag_components(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:
+    """Tags grouped into clusters joined by pairs sharing at least ``min_support`` questions."""
+    p = views.parse_once(spark, data_dir)
+    vertices = views.tag_counts_view(p).select("tag")
+    edges = tags.tag_pair_counts(p).where(F.col("questions") >= min_support)
+    return graph.connected_components(vertices, edges)
+
+
+def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag centrality in the co-occurrence graph, edges weighted by shared questions."""
+    p = views.parse_once(spark, data_dir)
+    vertices = views.tag_counts_view(p).select("tag")
+    edges = tags.tag_pair_counts(p).withColumnRenamed("questions", "weight")
+    return graph.pagerank(vertices, edges)
+
+
 def _dated_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     p = master_posts(spark, data_dir, ["CreationDate"])
     rows = tags.question_tag_rows(p.select(*posts.POST_COLUMNS, "CreationDate"))

@@ -247,3 +247,43 @@ def test_stale_and_drift(spark, folder, ps):
     }
     got = {r.tag: (r.stored, r.recomputed) for r in reports.tag_count_drift(spark, folder).collect()}
     assert got == expected
+
+
+def test_tag_graph(spark, folder, ps):
+    pairs = collections.Counter()
+    for p in ps:
+        if p["post_type"] == "1" and p["tags"]:
+            s = sorted(set(p["tags"]))
+            pairs.update((a, b) for i, a in enumerate(s) for b in s[i + 1 :])
+    vertices = sorted(brute.tag_counts(ps))
+    parent = {v: v for v in vertices}
+
+    def find(v):
+        while parent[v] != v:
+            v = parent[v]
+        return v
+
+    for (a, b), n in pairs.items():
+        if n >= 2:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    got = {r.tag: r.component for r in reports.tag_components(spark, folder).collect()}
+    assert got == {v: find(v) for v in vertices}
+
+    n = len(vertices)
+    out = collections.defaultdict(float)
+    nbrs = collections.defaultdict(list)
+    for (a, b), w in pairs.items():
+        out[a] += w
+        out[b] += w
+        nbrs[a].append((b, w))
+        nbrs[b].append((a, w))
+    rank = {v: 1.0 / n for v in vertices}
+    for _ in range(300):
+        dangling = sum(rank[v] for v in vertices if v not in out)
+        rank = {
+            v: 0.15 / n + 0.85 * (sum(rank[u] * w / out[u] for u, w in nbrs[v]) + dangling / n) for v in vertices
+        }
+    got = {r.tag: r["rank"] for r in reports.tag_pagerank(spark, folder).collect()}
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    assert all(abs(got[v] - rank[v]) < 1e-9 for v in vertices)
