@@ -81,6 +81,17 @@ def current_posts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def current_attributes(parsed: DataFrame, attributes: list[str]) -> DataFrame:
+    """``id``, ``post_type`` and the given attribute columns of each id's newest version."""
+    row = F.struct("post_type", *attributes)
+    return (
+        parsed.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max_by(row, _version_key()).alias("_kept"))
+        .select("id", "_kept.*")
+    )
+
+
 def merge_current_posts(current: DataFrame, parsed_batch: DataFrame) -> DataFrame:
     """Upsert one load batch into a current-posts table, keeping the newer version per id.
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import post_time
-from tagpulse.operators import graph, posts, quality, tags, users
+from tagpulse.functions.text import words_sql
+from tagpulse.operators import graph, posts, quality, similarity, tags, users
 from tagpulse.plans import views
 from tagpulse.plans.common import (
     log_posts,
@@ -117,6 +118,26 @@ def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(vertices, edges)
 
 
+def current_question_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id``, ``words``: distinct lower-cased words of each current question's body."""
+    parsed = master_posts(spark, data_dir, ["LastActivityDate", "Body"], keep_value=True)
+    current = quality.current_attributes(parsed, ["Body"]).where(F.col("post_type") == posts.QUESTION)
+    return current.select(
+        "id", F.expr(f"array_distinct(transform({words_sql('Body')}, w -> lower(w)))").alias("words")
+    )
+
+
+def near_duplicate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of current questions whose bodies share most of their words (exact Jaccard)."""
+    return similarity.near_duplicates(current_question_words(spark, data_dir))
+
+
+def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answering user's three most alike users by tag profile (exact cosine)."""
+    stats = views.user_tag_stats(spark, data_dir)
+    return similarity.similar_users(stats.select("owner_id", "tag", "count"))
+
+
 def _dated_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     p = master_posts(spark, data_dir, ["CreationDate"])
     rows = tags.question_tag_rows(p.select(*posts.POST_COLUMNS, "CreationDate"))

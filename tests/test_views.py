@@ -287,3 +287,68 @@ def test_tag_graph(spark, folder, ps):
     got = {r.tag: r["rank"] for r in reports.tag_pagerank(spark, folder).collect()}
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert all(abs(got[v] - rank[v]) < 1e-9 for v in vertices)
+
+
+def _current_question_words(ps):
+    best = {}
+    for p in ps:
+        if p["id"] is None:
+            continue
+        lad = p["attrs"].get("LastActivityDate")
+        key = (p["batch_id"], lad is not None, lad or "", p["value"])
+        if p["id"] not in best or key > best[p["id"]][0]:
+            best[p["id"]] = (key, p)
+    return {
+        i: {w.lower() for w in (p["attrs"].get("Body") or "").split()}
+        for i, (_, p) in best.items()
+        if p["post_type"] == "1"
+    }
+
+
+def test_near_duplicate_questions(spark, folder, ps):
+    words = {i: w for i, w in _current_question_words(ps).items() if w}
+    ids = sorted(words)
+    exact = {}
+    for x, a in enumerate(ids):
+        for b in ids[x + 1 :]:
+            j = len(words[a] & words[b]) / len(words[a] | words[b])
+            if j >= 0.5:
+                exact[(a, b)] = j
+    got = {(r.id_a, r.id_b): r.similarity_estimate for r in reports.near_duplicate_questions(spark, folder).collect()}
+    assert all(pair in got for pair, j in exact.items() if j >= 0.9)
+    assert all(abs(got[pair] - exact[pair]) < 1e-9 for pair in got)
+
+
+def test_similar_users(spark, folder, ps):
+    import math
+
+    stats = brute.user_tag_stats(brute.answer_tag_rows(ps))
+    vec = collections.defaultdict(dict)
+    for (owner, tag), (_, count) in stats.items():
+        vec[owner][tag] = count
+
+    def cos(a, b):
+        dot = sum(x * vec[b].get(t, 0) for t, x in vec[a].items())
+        return dot / math.sqrt(sum(x * x for x in vec[a].values()) * sum(x * x for x in vec[b].values()))
+
+    by_tag = collections.defaultdict(set)
+    for owner, v in vec.items():
+        for t in v:
+            by_tag[t].add(owner)
+    best = {}
+    for owner, v in vec.items():
+        others = set().union(*(by_tag[t] for t in v)) - {owner}
+        if others:
+            best[owner] = max(cos(owner, o) for o in others)
+    got = collections.defaultdict(list)
+    for r in reports.similar_users(spark, folder).collect():
+        assert abs(r.similarity - cos(r.owner_id, r.other_id)) < 1e-9
+        got[r.owner_id].append((r["rank"], r.similarity, r.other_id))
+    covered = [o for o in best if o in got]
+    assert len(covered) >= 0.9 * len(best)
+    weak = [o for o in covered if max(s for _, s, _ in got[o]) < 0.9 * best[o]]
+    assert not weak, (len(weak), len(covered))
+    for o, items in got.items():
+        items.sort()
+        assert [r for r, _, _ in items] == list(range(1, len(items) + 1))
+        assert all(items[i][1] >= items[i + 1][1] for i in range(len(items) - 1))
