@@ -30,6 +30,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     links = _undirected(edges).persist()
     labels = vertices.select("tag", F.col("tag").alias("component"))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         offered = links.join(labels, links["src"] == labels["tag"]).select(
             F.col("dst").alias("tag"), F.col("component").alias("_offer")
@@ -44,6 +45,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         )
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
         changed = updated.where("_changed").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("tag", "component")
         if not changed:
             break
@@ -72,11 +76,12 @@ def pagerank(
     out_weight = links.groupBy("src").agg(F.sum("weight").alias("_out"))
     shares = links.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("share")).persist()
     has_edges = out_weight.select(F.col("src").alias("tag"), F.lit(True).alias("_linked"))
-    ranks = (
+    state = (
         vertices.join(has_edges, "tag", "left")
         .select("tag", F.coalesce("_linked", F.lit(False)).alias("_linked"), F.lit(1.0 / n).alias("rank"))
         .persist()
     )
+    ranks = state
     for round_no in range(1, max_rounds + 1):
         dangling = ranks.where(~F.col("_linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         received = shares.join(ranks.select(F.col("tag").alias("src"), "rank"), "src").groupBy("dst").agg(
@@ -94,6 +99,8 @@ def pagerank(
         )
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
         moved = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        state.unpersist()
+        state = updated
         ranks = updated.select("tag", "_linked", "rank")
         if moved is None or moved <= tolerance:
             break

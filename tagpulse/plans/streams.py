@@ -182,7 +182,7 @@ def live_user_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time tag counts estimated from a count-min sketch; never below the exact count."""
-    rows = tags.question_tag_rows(views.narrow_posts(master_posts(spark, data_dir))).select("tag").persist()
+    rows = tags.question_tag_rows(views.parse_once(spark, data_dir)).select("tag")
     sketch = sketches.count_min_sketch(rows, "tag")
     estimates = sketches.count_min_estimates(sketch, rows.select("tag").distinct(), "tag")
     return estimates.select("tag", F.col("count_estimate").cast("bigint"))

@@ -8,7 +8,7 @@ from tagpulse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4"}
+    conf = {"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4", "spark.driver.memory": "8g"}
     session = build_session("local[4]", "tagpulse-tests", **conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
