@@ -32,17 +32,21 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels = vertices.select("tag", F.col("tag").alias("component"))
     previous = None
     for round_no in range(1, max_rounds + 1):
-        offered = links.join(labels, links["src"] == labels["tag"]).select(
-            F.col("dst").alias("tag"), F.col("component").alias("_offer")
-        )
-        best = offered.groupBy("tag").agg(F.min("_offer").alias("_offer"))
-        updated = labels.join(best, "tag", "left").select(
-            "tag",
-            F.when(F.col("_offer").isNotNull() & (F.col("_offer") < F.col("component")), F.col("_offer"))
-            .otherwise(F.col("component"))
-            .alias("component"),
-            (F.col("_offer").isNotNull() & (F.col("_offer") < F.col("component"))).alias("_changed"),
-        )
+        # One read of the previous labels: each tag keeps its own label and offers it to
+        # every neighbour; the least offer wins.
+        sent = labels.join(links, labels["tag"] == links["src"], "left").select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("tag").alias("tag"), F.col("component").alias("offer"), F.lit(True).alias("own")),
+                    F.struct(F.col("dst").alias("tag"), F.col("component").alias("offer"), F.lit(False).alias("own")),
+                )
+            ).alias("m")
+        ).where(F.col("m.tag").isNotNull())
+        updated = sent.groupBy(F.col("m.tag").alias("tag")).agg(
+            F.min("m.offer").alias("component"),
+            F.min(F.when(F.col("m.own"), F.col("m.offer"))).alias("_old"),
+        ).where(F.col("_old").isNotNull())
+        updated = updated.withColumn("_changed", F.col("component") < F.col("_old")).drop("_old")
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
         changed = updated.where("_changed").limit(1).count()
         if previous is not None:
@@ -82,23 +86,41 @@ def pagerank(
         .persist()
     )
     ranks = state
+    dangling = state.where(~F.col("_linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for round_no in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("_linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        received = shares.join(ranks.select(F.col("tag").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("share")).alias("_in")
-        )
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = (
-            ranks.join(received, ranks["tag"] == received["dst"], "left")
-            .select(
-                "tag",
-                "_linked",
-                (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("_old"),
-            )
+        # One read of the previous ranks: each tag keeps a row of its own and sends a
+        # share of its rank along every edge.
+        sent = ranks.join(shares, ranks["tag"] == shares["src"], "left").select(
+            F.explode(
+                F.array(
+                    F.struct(
+                        F.col("tag").alias("tag"),
+                        F.lit(0.0).alias("give"),
+                        F.col("rank").alias("old"),
+                        F.col("_linked").alias("linked"),
+                    ),
+                    F.struct(
+                        F.col("dst").alias("tag"),
+                        (F.col("rank") * F.col("share")).alias("give"),
+                        F.lit(None).cast("double").alias("old"),
+                        F.lit(None).cast("boolean").alias("linked"),
+                    ),
+                )
+            ).alias("m")
+        ).where(F.col("m.tag").isNotNull())
+        updated = sent.groupBy(F.col("m.tag").alias("tag")).agg(
+            F.max("m.linked").alias("_linked"),
+            (F.lit(base) + F.lit(damping) * F.sum("m.give")).alias("rank"),
+            F.max("m.old").alias("_old"),
         )
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
-        moved = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        updated = updated.checkpoint() if round_no % (2 * CHECKPOINT_EVERY) == 0 else updated.persist()
+        # One pass gives both the largest move and the rank mass of tags without edges.
+        summary = updated.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old"))).alias("moved"),
+            F.coalesce(F.sum(F.when(~F.col("_linked"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        moved, dangling = summary["moved"], summary["dangling"]
         state.unpersist()
         state = updated
         ranks = updated.select("tag", "_linked", "rank")
