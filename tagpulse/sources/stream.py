@@ -8,6 +8,9 @@ own checkpoint, so two consumers each see the whole log.
   files arrive. ``max_files`` caps the files per micro-batch.
 * ``kafka``: a Kafka topic, from the earliest offset. This needs the Kafka connector on
   the classpath; it is not part of this package's tests.
+* ``text`` and ``socket``: plain line streams (files of lines as they arrive, or a TCP
+  text feed). They carry no log positions: ``partition`` is 0, ``offset`` null and
+  ``ts`` the arrival time. The socket reader is not part of this package's tests.
 """
 
 from __future__ import annotations
@@ -54,3 +57,25 @@ def kafka_log_stream(spark: SparkSession, servers: str, topic: str, **options: s
 def data_dir_log_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The ``post_log`` table of a data folder, read as a stream."""
     return parquet_log_stream(spark, f"{data_dir.rstrip('/')}/post_log.parquet", max_files)
+
+
+def _lines_as_log(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.lit(0).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.current_timestamp().alias("ts"),
+        F.col("value"),
+    )
+
+
+def text_line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Lines of text files arriving in ``folder`` (plain or compressed), one post per line."""
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _lines_as_log(reader.text(folder))
+
+
+def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a TCP text feed."""
+    return _lines_as_log(spark.readStream.format("socket").option("host", host).option("port", port).load())

@@ -9,7 +9,7 @@ from tagpulse.plans import views
 from tagpulse.sources import tables
 from tagpulse.sources.master import MasterArchive
 from tagpulse.sources.snapshots import ViewStore
-from tagpulse.sources.stream import parquet_log_stream
+from tagpulse.sources.stream import parquet_log_stream, text_line_stream
 from tagpulse.streaming import consumers, live
 from tagpulse.streaming.runner import run_to_end
 
@@ -142,3 +142,14 @@ def test_archive_restart_is_exactly_once(spark):
     archived = sorted(r.value for r in master.read().collect())
     assert archived == sorted(HISTORY)
     assert sorted(os.listdir(f"{root}/master")) == ["batch_id=0", "batch_id=1"]
+
+
+def test_live_counts_from_a_text_line_stream(spark):
+    root = tempfile.mkdtemp(prefix="text-")
+    store = ViewStore(spark, f"{root}/store")
+    store.publish(views.all_views(posts.parse_posts(_lines(spark, HISTORY))), 0)
+    os.makedirs(f"{root}/incoming")
+    with open(f"{root}/incoming/part-0.txt", "w", encoding="utf-8") as f:
+        f.write("\n".join(MICRO_BATCH + ["<posts>"]) + "\n")
+    live.run_live_views(spark, text_line_stream(spark, f"{root}/incoming"), store, f"{root}/checkpoint")
+    assert _counts(live.live_tag_counts_view(store)) == {**HISTORY_COUNTS, "python": 3}
