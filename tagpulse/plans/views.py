@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import increments, posts, tags, users
-from tagpulse.plans.common import master_lines, master_posts, parsed_master
+from tagpulse.plans.common import master_lines, master_posts, parsed_master, spread
 from tagpulse.session import checkpoint_root, work_dir
 from tagpulse.sources import tables
+from tagpulse.sources.master import MasterArchive
 from tagpulse.sources.snapshots import ViewStore
 
 # Load batches at or below this id were folded into the stored views by their last refresh.
@@ -166,6 +167,21 @@ def refresh(spark: SparkSession, data_dir: str, store: ViewStore) -> str:
     return store.publish(all_views(p), cutoff)
 
 
+def refresh_archive(spark: SparkSession, master: MasterArchive, store: ViewStore) -> str:
+    """Rebuild all three views from a master archive up to its latest complete batch.
+
+    The cut-off is fixed first and only batches up to it are read, so batches archived
+    while the refresh runs stay above the cut-off and their deltas keep applying.
+    """
+    lines = master.read()
+    cutoff = lines.agg(F.max("batch_id")).first()[0]
+    if cutoff is not None:
+        lines = lines.where(F.col("batch_id") <= cutoff)
+    checkpoint_root(spark)
+    p = narrow_posts(posts.parse_posts(spread(lines))).checkpoint(eager=True)
+    return store.publish(all_views(p), cutoff)
+
+
 def refresh_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a refresh and report each published table: ``view, rows, cutoff_batch_id``."""
     store = new_store(spark, "refresh_views")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators import increments, posts, tags, users
 from tagpulse.operators.posts import parse_lines
 from tagpulse.sources import tables
+from tagpulse.sources.master import MasterArchive
 from tagpulse.sources.snapshots import ViewStore, path_exists
 from tagpulse.streaming.runner import run_to_end, start
 
@@ -79,12 +80,17 @@ def start_live_views(
     checkpoint: str,
     lookup_path: str | None = None,
     once: bool = True,
+    archive: MasterArchive | None = None,
 ):
     """Start the live job: per micro-batch, write the tag-count and top-tags deltas.
 
     The question lookup is read afresh for every micro-batch (from ``lookup_path``, or
     the store's newest snapshot), so a refresh is seen by the next batch. Questions that
     arrive on the stream are not looked up; their answers count after the next refresh.
+
+    With ``archive``, the batch's raw lines are then appended to the master dataset under
+    the same batch id as its deltas. A refresh that reads the archive up to batch ``n``
+    records ``n`` as its cut-off, which retires exactly the deltas it folded in.
     """
     spark = log_stream.sparkSession
     base = stream_batch_base(spark, store)
@@ -98,6 +104,8 @@ def start_live_views(
         batch = batch.persist()
         store.write_delta(TAG_COUNTS, base + batch_id, batch_tag_count_delta(batch))
         store.write_delta(USER_TOP_TAGS, base + batch_id, batch_user_top_tags_delta(batch, lookup()))
+        if archive is not None:
+            archive.append_batch(batch.select("value"), base + batch_id)
         batch.unpersist()
 
     return start(log_stream, on_batch, checkpoint, once=once)

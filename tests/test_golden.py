@@ -153,3 +153,19 @@ def test_live_counts_from_a_text_line_stream(spark):
         f.write("\n".join(MICRO_BATCH + ["<posts>"]) + "\n")
     live.run_live_views(spark, text_line_stream(spark, f"{root}/incoming"), store, f"{root}/checkpoint")
     assert _counts(live.live_tag_counts_view(store)) == {**HISTORY_COUNTS, "python": 3}
+
+
+def test_live_job_archives_and_refresh_retires_its_deltas(spark):
+    root = tempfile.mkdtemp(prefix="combined-")
+    store = ViewStore(spark, f"{root}/store")
+    master = MasterArchive(spark, f"{root}/master")
+    master.append_batch(_lines(spark, HISTORY), 0)
+    views.refresh_archive(spark, master, store)
+    log = f"{root}/log"
+    _log(spark, log, MICRO_BATCH)
+    run_to_end(live.start_live_views(parquet_log_stream(spark, log), store, f"{root}/ckpt", archive=master))
+    assert _counts(live.live_tag_counts_view(store)) == {**HISTORY_COUNTS, "python": 3}
+    # The refresh folds the archived micro-batch in; its delta no longer applies on top.
+    views.refresh_archive(spark, master, store)
+    assert store.cutoff() == 1
+    assert _counts(live.live_tag_counts_view(store)) == {**HISTORY_COUNTS, "python": 3, "zig": 1}
