@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse.sources.snapshots import list_dirs, path_exists
 
-# The reference micro-batch interval of the live jobs.
+# Default micro-batch interval of the live jobs.
 LIVE_INTERVAL = "2 seconds"
 
 
