@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import post_time
-from tagpulse.functions.text import words_sql
+from tagpulse.functions.text import parse_long_sql, words_sql
 from tagpulse.operators import graph, posts, quality, similarity, tags, users
 from tagpulse.plans import views
 from tagpulse.plans.common import (
@@ -138,6 +138,61 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_users(stats.select("owner_id", "tag", "count"))
 
 
+def _current_with(spark: SparkSession, data_dir: str, attributes: list[str]) -> DataFrame:
+    parsed = master_posts(spark, data_dir, ["LastActivityDate", *attributes], keep_value=True)
+    return quality.current_attributes(parsed, ["parent_id", "tags", *attributes])
+
+
+def accepted_answer_rate_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: current questions, how many have an accepted answer, and the share.
+
+    An accepted answer counts when ``AcceptedAnswerId`` names a current answer post
+    whose parent is that question.
+    """
+    current = _current_with(spark, data_dir, ["AcceptedAnswerId"])
+    q = current.where((F.col("post_type") == posts.QUESTION) & (F.size("tags") > 0)).select(
+        "id", "tags", F.expr(parse_long_sql("AcceptedAnswerId")).alias("accepted_id")
+    )
+    a = current.where(F.col("post_type") == posts.ANSWER).select(
+        F.col("id").alias("accepted_id"), F.col("parent_id").alias("id"), F.lit(True).alias("_ok")
+    )
+    marked = q.join(a, ["id", "accepted_id"], "left")
+    return (
+        marked.select(F.explode(F.array_distinct("tags")).alias("tag"), F.coalesce("_ok", F.lit(False)).alias("_ok"))
+        .groupBy("tag")
+        .agg(F.count(F.lit(1)).alias("questions"), F.count(F.when(F.col("_ok"), 1)).alias("accepted"))
+        .withColumn("accepted_rate", F.col("accepted") / F.col("questions"))
+    )
+
+
+def answer_latency_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: answered current questions and the median seconds to their first answer.
+
+    The median is approximate (relative rank error at most 1/10000) so that a hot tag's
+    latencies are summarised in bounded memory instead of gathered in one place.
+    """
+    current = _current_with(spark, data_dir, ["CreationDate"]).withColumn(
+        "created", post_time("CreationDate")
+    )
+    first = (
+        current.where((F.col("post_type") == posts.ANSWER) & F.col("created").isNotNull())
+        .groupBy(F.col("parent_id").alias("id"))
+        .agg(F.min("created").alias("first_answer"))
+    )
+    q = current.where((F.col("post_type") == posts.QUESTION) & F.col("created").isNotNull() & (F.size("tags") > 0))
+    latency = q.join(first, "id").select(
+        "tags", (F.unix_micros("first_answer") - F.unix_micros("created")).alias("_us")
+    )
+    return (
+        latency.select(F.explode(F.array_distinct("tags")).alias("tag"), "_us")
+        .groupBy("tag")
+        .agg(
+            F.count(F.lit(1)).alias("answered_questions"),
+            (F.percentile_approx("_us", 0.5, 10000) / 1_000_000).alias("median_first_answer_seconds"),
+        )
+    )
+
+
 def _dated_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     p = master_posts(spark, data_dir, ["CreationDate"])
     rows = tags.question_tag_rows(p.select(*posts.POST_COLUMNS, "CreationDate"))

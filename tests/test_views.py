@@ -352,3 +352,53 @@ def test_similar_users(spark, folder, ps):
         items.sort()
         assert [r for r, _, _ in items] == list(range(1, len(items) + 1))
         assert all(items[i][1] >= items[i + 1][1] for i in range(len(items) - 1))
+
+
+def _current(ps):
+    best = {}
+    for p in ps:
+        if p["id"] is None:
+            continue
+        lad = p["attrs"].get("LastActivityDate")
+        key = (p["batch_id"], lad is not None, lad or "", p["value"])
+        if p["id"] not in best or key > best[p["id"]][0]:
+            best[p["id"]] = (key, p)
+    return {i: p for i, (_, p) in best.items()}
+
+
+def test_accepted_and_latency(spark, folder, ps):
+    cur = _current(ps)
+    expected = collections.defaultdict(lambda: [0, 0])
+    for i, p in cur.items():
+        if p["post_type"] != "1" or not p["tags"]:
+            continue
+        acc = brute.to_int(p["attrs"].get("AcceptedAnswerId"))
+        ok = acc in cur and cur[acc]["post_type"] == "2" and cur[acc]["parent_id"] == i
+        for t in set(p["tags"]):
+            expected[t][0] += 1
+            expected[t][1] += ok
+    got = {r.tag: [r.questions, r.accepted] for r in reports.accepted_answer_rate_by_tag(spark, folder).collect()}
+    assert got == dict(expected)
+
+    def when(p):
+        c = p["attrs"].get("CreationDate")
+        if c is None or len(c) != 23:
+            return None
+        return datetime.datetime.strptime(c, "%Y-%m-%dT%H:%M:%S.%f")
+
+    first = {}
+    for p in cur.values():
+        if p["post_type"] == "2" and when(p) is not None:
+            t = when(p)
+            first[p["parent_id"]] = min(first.get(p["parent_id"], t), t)
+    lat = collections.defaultdict(list)
+    for i, p in cur.items():
+        if p["post_type"] == "1" and p["tags"] and when(p) is not None and i in first:
+            for t in set(p["tags"]):
+                lat[t].append((first[i] - when(p)).total_seconds())
+    got = {r.tag: (r.answered_questions, r.median_first_answer_seconds) for r in reports.answer_latency_by_tag(spark, folder).collect()}
+    assert {t: v[0] for t, v in got.items()} == {t: len(v) for t, v in lat.items()}
+    for t, values in lat.items():
+        values.sort()
+        below = sum(v < got[t][1] for v in values)
+        assert got[t][1] in values and below <= len(values) * 0.5 + 1
