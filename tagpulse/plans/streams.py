@@ -156,24 +156,24 @@ def approx_heavy_hitter_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 # Live views ------------------------------------------------------------------------------
 
 
-def _live_store(spark: SparkSession, data_dir: str, job: str) -> tuple[ViewStore, str]:
+def _live_store(spark: SparkSession, data_dir: str, job: str, views: tuple[str, ...]) -> tuple[ViewStore, str]:
     root = work_dir(spark, job)
     store = ViewStore(spark, f"{root}/store")
-    live.publish_stores(spark, store, data_dir)
+    live.publish_stores(spark, store, data_dir, views)
     return store, f"{root}/checkpoint"
 
 
 def live_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tag counts kept current from the whole stream, stored tags only."""
-    store, ckpt = _live_store(spark, data_dir, "live_tag_counts")
-    live.run_live_views(spark, data_dir_log_stream(spark, data_dir), store, ckpt)
+    store, ckpt = _live_store(spark, data_dir, "live_tag_counts", (live.TAG_COUNTS,))
+    live.run_live_views(spark, data_dir_log_stream(spark, data_dir), store, ckpt, (live.TAG_COUNTS,))
     return live.live_counts_frame(store)
 
 
 def live_user_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored top tags kept current from streamed answers, inside stored elements only."""
-    store, ckpt = _live_store(spark, data_dir, "live_user_top_tags")
-    live.run_live_views(spark, data_dir_log_stream(spark, data_dir), store, ckpt)
+    store, ckpt = _live_store(spark, data_dir, "live_user_top_tags", (live.USER_TOP_TAGS, live.QUESTIONS))
+    live.run_live_views(spark, data_dir_log_stream(spark, data_dir), store, ckpt, (live.USER_TOP_TAGS,))
     return live.live_user_top_tags_view(store)
 
 

@@ -81,6 +81,7 @@ def start_live_views(
     lookup_path: str | None = None,
     once: bool = True,
     archive: MasterArchive | None = None,
+    views: tuple[str, ...] = (TAG_COUNTS, USER_TOP_TAGS),
 ):
     """Start the live job: per micro-batch, write the tag-count and top-tags deltas.
 
@@ -88,6 +89,8 @@ def start_live_views(
     the store's newest snapshot), so a refresh is seen by the next batch. Questions that
     arrive on the stream are not looked up; their answers count after the next refresh.
 
+    ``views`` names the views to maintain (both by default).
+
     With ``archive``, the batch's raw lines are then appended to the master dataset under
     the same batch id as its deltas. A refresh that reads the archive up to batch ``n``
     records ``n`` as its cut-off, which retires exactly the deltas it folded in.
@@ -102,8 +105,10 @@ def start_live_views(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        store.write_delta(TAG_COUNTS, base + batch_id, batch_tag_count_delta(batch))
-        store.write_delta(USER_TOP_TAGS, base + batch_id, batch_user_top_tags_delta(batch, lookup()))
+        if TAG_COUNTS in views:
+            store.write_delta(TAG_COUNTS, base + batch_id, batch_tag_count_delta(batch))
+        if USER_TOP_TAGS in views:
+            store.write_delta(USER_TOP_TAGS, base + batch_id, batch_user_top_tags_delta(batch, lookup()))
         if archive is not None:
             archive.append_batch(batch.select("value"), base + batch_id)
         batch.unpersist()
@@ -111,21 +116,27 @@ def start_live_views(
     return start(log_stream, on_batch, checkpoint, once=once)
 
 
-def publish_stores(spark: SparkSession, store: ViewStore, data_dir: str) -> str:
+def publish_stores(
+    spark: SparkSession, store: ViewStore, data_dir: str, views: tuple[str, ...] = (TAG_COUNTS, USER_TOP_TAGS, QUESTIONS)
+) -> str:
     """Publish a data folder's stored views as the store's snapshot (cut-off unknown)."""
-    return store.publish(
-        {
-            TAG_COUNTS: tables.tag_count_store(spark, data_dir),
-            USER_TOP_TAGS: tables.user_top_tag_store(spark, data_dir),
-            QUESTIONS: tables.question_lookup(spark, data_dir),
-        },
-        None,
-    )
+    readers = {
+        TAG_COUNTS: tables.tag_count_store,
+        USER_TOP_TAGS: tables.user_top_tag_store,
+        QUESTIONS: tables.question_lookup,
+    }
+    return store.publish({name: readers[name](spark, data_dir) for name in views}, None)
 
 
-def run_live_views(spark: SparkSession, log_stream: DataFrame, store: ViewStore, checkpoint: str) -> None:
+def run_live_views(
+    spark: SparkSession,
+    log_stream: DataFrame,
+    store: ViewStore,
+    checkpoint: str,
+    views: tuple[str, ...] = (TAG_COUNTS, USER_TOP_TAGS),
+) -> None:
     """Process everything the log holds now, then stop."""
-    run_to_end(start_live_views(log_stream, store, checkpoint))
+    run_to_end(start_live_views(log_stream, store, checkpoint, views=views))
 
 
 def live_counts_frame(store: ViewStore) -> DataFrame:
