@@ -84,6 +84,36 @@ def tag_pair_counts(posts: DataFrame) -> DataFrame:
     )
 
 
+def tag_question_counts(posts: DataFrame) -> DataFrame:
+    """Question lines carrying each tag at least once: ``tag``, ``questions``."""
+    return (
+        questions(posts)
+        .where(F.col("tags").isNotNull())
+        .select(F.explode(F.array_distinct("tags")).alias("tag"))
+        .groupBy("tag")
+        .agg(F.count(F.lit(1)).alias("questions"))
+    )
+
+
+def synonym_candidates(pairs: DataFrame, per_tag: DataFrame, min_support: int = 5, min_overlap: float = 0.9) -> DataFrame:
+    """Tag pairs that almost always appear together: candidates for merging.
+
+    ``overlap`` is the share of the rarer tag's questions that carry both tags; pairs
+    need ``min_support`` shared questions and an overlap of at least ``min_overlap``.
+    """
+    a = per_tag.select(F.col("tag").alias("tag_a"), F.col("questions").alias("questions_a"))
+    b = per_tag.select(F.col("tag").alias("tag_b"), F.col("questions").alias("questions_b"))
+    scored = (
+        pairs.where(F.col("questions") >= min_support)
+        .join(a, "tag_a")
+        .join(b, "tag_b")
+        .withColumn("overlap", F.col("questions") / F.least("questions_a", "questions_b"))
+    )
+    return scored.where(F.col("overlap") >= min_overlap).select(
+        "tag_a", "tag_b", F.col("questions").alias("together"), "questions_a", "questions_b", "overlap"
+    )
+
+
 def monthly_tag_counts(dated_tag_rows: DataFrame) -> DataFrame:
     """Tag uses per calendar month: ``month`` (first day), ``tag``, ``count``.
 

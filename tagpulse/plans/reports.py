@@ -102,6 +102,12 @@ def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_pair_counts(views.narrow_posts(master_posts(spark, data_dir)))
 
 
+def tag_synonym_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag pairs that share at least 5 questions and 90% of the rarer tag's questions."""
+    p = views.parse_once(spark, data_dir)
+    return tags.synonym_candidates(tags.tag_pair_counts(p), tags.tag_question_counts(p))
+
+
 def tag_components(spark: SparkSession, data_dir: str, min_support: int = 2) -> DataFrame:
     """Tags grouped into clusters joined by pairs sharing at least ``min_support`` questions."""
     p = views.parse_once(spark, data_dir)

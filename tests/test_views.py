@@ -402,3 +402,20 @@ def test_accepted_and_latency(spark, folder, ps):
         values.sort()
         below = sum(v < got[t][1] for v in values)
         assert got[t][1] in values and below <= len(values) * 0.5 + 1
+
+
+def test_tag_synonym_candidates(spark, folder, ps):
+    together = collections.Counter()
+    single = collections.Counter()
+    for p in ps:
+        if p["post_type"] == "1" and p["tags"] is not None:
+            s = sorted(set(p["tags"]))
+            single.update(s)
+            together.update((a, b) for i, a in enumerate(s) for b in s[i + 1 :])
+    expected = {
+        (a, b): n
+        for (a, b), n in together.items()
+        if n >= 5 and n / min(single[a], single[b]) >= 0.9
+    }
+    got = {(r.tag_a, r.tag_b): r.together for r in reports.tag_synonym_candidates(spark, folder).collect()}
+    assert got == expected
