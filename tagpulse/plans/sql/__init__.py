@@ -19,6 +19,7 @@ ATTRIBUTES = {
     "owner": "r_owner",
     "tags": "r_tags",
     "created": "r_created",
+    "lad": "r_lad",
 }
 
 

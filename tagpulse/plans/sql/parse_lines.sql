@@ -31,7 +31,8 @@
         CASE WHEN is_post THEN _vals[list_position(_names, 'Score')] END AS r_score,
         CASE WHEN is_post THEN _vals[list_position(_names, 'OwnerUserId')] END AS r_owner,
         CASE WHEN is_post THEN _vals[list_position(_names, 'Tags')] END AS r_tags,
-        CASE WHEN is_post THEN _vals[list_position(_names, 'CreationDate')] END AS r_created
+        CASE WHEN is_post THEN _vals[list_position(_names, 'CreationDate')] END AS r_created,
+        CASE WHEN is_post THEN _vals[list_position(_names, 'LastActivityDate')] END AS r_lad
     FROM {name}_checked
 ),
 {name}_norm AS (
@@ -42,7 +43,8 @@
         regexp_replace(substr(r_score, 2, length(r_score) - 2), '\r\n?|[\t\n]', ' ', 'g') AS r_score,
         regexp_replace(substr(r_owner, 2, length(r_owner) - 2), '\r\n?|[\t\n]', ' ', 'g') AS r_owner,
         regexp_replace(substr(r_tags, 2, length(r_tags) - 2), '\r\n?|[\t\n]', ' ', 'g') AS r_tags,
-        regexp_replace(substr(r_created, 2, length(r_created) - 2), '\r\n?|[\t\n]', ' ', 'g') AS r_created
+        regexp_replace(substr(r_created, 2, length(r_created) - 2), '\r\n?|[\t\n]', ' ', 'g') AS r_created,
+        regexp_replace(substr(r_lad, 2, length(r_lad) - 2), '\r\n?|[\t\n]', ' ', 'g') AS r_lad
     )
     FROM {name}_raw
 ),
@@ -50,12 +52,12 @@
     SELECT * REPLACE (
         {decode_id} AS r_id, {decode_type} AS r_type, {decode_parent} AS r_parent,
         {decode_score} AS r_score, {decode_owner} AS r_owner, {decode_tags} AS r_tags,
-        {decode_created} AS r_created
+        {decode_created} AS r_created, {decode_lad} AS r_lad
     )
     FROM {name}_norm
 ),
 {name} AS (
-    SELECT * EXCLUDE (_names, _vals, r_id, r_type, r_parent, r_score, r_owner, r_tags, r_created),
+    SELECT * EXCLUDE (_names, _vals, r_id, r_type, r_parent, r_score, r_owner, r_tags, r_created, r_lad),
         CASE WHEN regexp_full_match(r_id, '[+-]?[0-9]+') THEN TRY_CAST(r_id AS BIGINT) END AS id,
         r_type AS post_type,
         CASE WHEN regexp_full_match(r_parent, '[+-]?[0-9]+') THEN TRY_CAST(r_parent AS BIGINT) END AS parent_id,
@@ -63,6 +65,7 @@
         CASE WHEN regexp_full_match(r_owner, '[+-]?[0-9]+') THEN TRY_CAST(r_owner AS BIGINT) END AS owner_id,
         r_owner AS owner_raw,
         regexp_extract_all(r_tags, '[^<>\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+') AS tags,
-        r_created AS created_raw
+        r_created AS created_raw,
+        r_lad AS last_activity_raw
     FROM {name}_decoded
 )
