@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import posts, sessions, sketches, tags
 from tagpulse.plans import views
-from tagpulse.plans.common import master_posts
 from tagpulse.session import work_dir
 from tagpulse.sources import tables
 from tagpulse.sources.master import MasterArchive
