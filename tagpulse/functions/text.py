@@ -47,11 +47,12 @@ def parse_long_sql(raw: str) -> str:
 
 
 def owner_kind_sql(raw: str) -> str:
-    """``missing``, ``empty``, ``invalid``, ``minus_one``, ``zero`` or ``user``."""
+    """``missing``, ``empty``, ``invalid`` (not a sign and digits), ``minus_one``, ``zero``
+    or ``user`` (any other integer, including one too long for 64 bits)."""
     n = parse_long_sql(raw)
     return (
         f"CASE WHEN {raw} IS NULL THEN 'missing' WHEN {raw} = '' THEN 'empty' "
-        f"WHEN {n} IS NULL THEN 'invalid' WHEN {n} = -1 THEN 'minus_one' "
+        f"WHEN NOT {raw} RLIKE {sql_str(INTEGER)} THEN 'invalid' WHEN {n} = -1 THEN 'minus_one' "
         f"WHEN {n} = 0 THEN 'zero' ELSE 'user' END"
     )
 

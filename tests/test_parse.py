@@ -130,3 +130,13 @@ def test_rejected_reasons(spark):
         "answer_score": 1,
         "answer_owner": 1,
     }
+
+
+def test_owner_kinds(spark):
+    from tagpulse.functions.text import owner_kind
+
+    # Made-up owner values, one per kind, including an integer too long for 64 bits.
+    values = [None, "", "x7", "-1", "-01", "0", "+0", "42", "99999999999999999999"]
+    df = spark.createDataFrame([(v,) for v in values], "raw STRING")
+    got = [r.kind for r in df.select(owner_kind("raw").alias("kind")).collect()]
+    assert got == ["missing", "empty", "invalid", "minus_one", "minus_one", "zero", "zero", "user", "user"]

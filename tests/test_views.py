@@ -126,14 +126,13 @@ def test_counts_by_kind(spark, folder, ps):
     )
 
     def kind(raw):
-        n = brute.to_int(raw)
         if raw is None:
             return "missing"
         if raw == "":
             return "empty"
-        if n is None:
+        if not brute.INTEGER.fullmatch(raw):
             return "invalid"
-        return {-1: "minus_one", 0: "zero"}.get(n, "user")
+        return {-1: "minus_one", 0: "zero"}.get(int(raw), "user")
 
     expected = collections.Counter(kind(p["owner_raw"]) for p in ps if p["post_type"] == "2")
     assert rows(reports.owner_kind_counts(spark, folder), "owner_kind", "answers") == collections.Counter(
