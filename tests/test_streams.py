@@ -217,3 +217,26 @@ def test_increments(spark, odd_dir):
         for r in views.increment_user_top_tags(spark, odd_dir).collect()
     }
     assert got == expected
+
+
+def test_micro_batch_user_top_tags(spark, odd_dir, log):
+    lookup = collections.defaultdict(list)
+    for r in brute.read(odd_dir, "question_lookup"):
+        lookup[r["id"]].append(r["tags"])
+    per_batch = collections.defaultdict(list)
+    for r in log:
+        p = r["post"]
+        if p and brute.valid_answers([p]):
+            start = _floor(r["ts"], 2)
+            for tags in lookup.get(p["parent_id"], []):
+                per_batch[start] += [(p["owner_id"], p["score"], t) for t in tags]
+    expected = {}
+    for start, rows in per_batch.items():
+        for owner, items in brute.top_tags(brute.user_tag_stats(rows)).items():
+            for i, (tag, total, count) in enumerate(items):
+                expected[(start, owner, i + 1)] = (tag, total, count)
+    got = {
+        (r.batch_start, r.owner_id, r.tag_rank): (r.tag, r.total_score, r["count"])
+        for r in reports.micro_batch_user_top_tags(spark, odd_dir).collect()
+    }
+    assert got == expected
