@@ -418,3 +418,20 @@ def test_tag_synonym_candidates(spark, folder, ps):
     }
     got = {(r.tag_a, r.tag_b): r.together for r in reports.tag_synonym_candidates(spark, folder).collect()}
     assert got == expected
+
+
+def test_tag_first_seen(spark, folder, ps):
+    seen = {}
+    for p in ps:
+        created = p["attrs"].get("CreationDate")
+        if p["post_type"] != "1" or p["tags"] is None or created is None or len(created) != 23:
+            continue
+        try:
+            ts = datetime.datetime.strptime(created, "%Y-%m-%dT%H:%M:%S.%f")
+        except ValueError:
+            continue
+        for t in p["tags"]:
+            lo, hi = seen.get(t, (ts, ts))
+            seen[t] = (min(lo, ts), max(hi, ts))
+    got = {r.tag: (r.first_seen, r.last_seen) for r in reports.tag_first_seen(spark, folder).collect()}
+    assert got == seen
