@@ -240,3 +240,30 @@ def test_micro_batch_user_top_tags(spark, odd_dir, log):
         for r in reports.micro_batch_user_top_tags(spark, odd_dir).collect()
     }
     assert got == expected
+
+
+def test_misra_gries_merge_keeps_its_error_bound(spark):
+    import random
+
+    from tagpulse.operators import sketches
+
+    # Made-up tag counts over five batches with a skewed tag distribution.
+    rng = random.Random(7)
+    batches = []
+    for _ in range(5):
+        c = collections.Counter(f"t{int(rng.paretovariate(1.2))}" for _ in range(2000))
+        batches.append(c)
+    capacity = 20
+    summary = spark.createDataFrame([], "tag STRING, count BIGINT")
+    for c in batches:
+        counts = spark.createDataFrame(list(c.items()), "tag STRING, count BIGINT")
+        summary = sketches.merge_heavy_hitters(summary, counts, capacity).checkpoint()
+    total = collections.Counter()
+    for c in batches:
+        total.update(c)
+    n = sum(total.values())
+    got = {r.tag: r["count"] for r in summary.collect()}
+    assert len(got) <= capacity
+    for tag, true in total.items():
+        est = got.get(tag, 0)
+        assert true - n / (capacity + 1) <= est <= true
