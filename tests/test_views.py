@@ -435,3 +435,26 @@ def test_tag_first_seen(spark, folder, ps):
             seen[t] = (min(lo, ts), max(hi, ts))
     got = {r.tag: (r.first_seen, r.last_seen) for r in reports.tag_first_seen(spark, folder).collect()}
     assert got == seen
+
+
+def test_batch_deltas_sum_to_counts_and_rewrites_replace(spark, folder, ps):
+    import tempfile
+
+    from tagpulse.operators import tags as tag_ops
+    from tagpulse.sources import tables
+    from tagpulse.sources.snapshots import ViewStore
+
+    per_batch = reports.tag_count_deltas_by_batch(spark, folder)
+    summed = collections.Counter()
+    for r in per_batch.collect():
+        summed[r.tag] += r["count"]
+    assert dict(summed) == brute.tag_counts(ps)
+
+    store = ViewStore(spark, tempfile.mkdtemp(prefix="deltas-"))
+    deltas = tag_ops.count_tags(tag_ops.question_tag_rows(views.narrow_posts(views.master_posts(spark, folder))), "batch_id")
+    store.write_deltas("tag_counts", deltas)
+    store.write_deltas("tag_counts", deltas)
+    again = collections.Counter()
+    for r in store.deltas("tag_counts", tables.TAG_COUNT_SCHEMA).collect():
+        again[r.tag] += r["count"]
+    assert again == summed
