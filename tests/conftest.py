@@ -1,10 +1,16 @@
 import os
 import tempfile
+import time
 
 import pytest
 
 from tagpulse.session import build_session
 
+# Spark hands timestamps to Python in the process's local zone; the expected values are
+# computed in UTC, so the test process runs in UTC too.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
