@@ -111,6 +111,7 @@ def _plan(buckets: DataFrame, budgets: DataFrame) -> DataFrame:
     """Documents to take of every ``(source, size)`` beyond whole passes."""
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("size")
         sizes, counts = frame["size"].to_numpy(np.int64), frame["n"].to_numpy(np.int64)
         frame["quota"] = fit_lengths(sizes, counts, int(frame["rest"].iloc[0]))
         return frame[["source", "size", "quota"]]
