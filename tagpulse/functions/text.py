@@ -20,11 +20,11 @@ TAG_TOKEN = "[^<>\\t\\n\\u000B\\f\\r\\u001C-\\u001F\\u0085\\p{Z}]+"
 WORD_TOKEN = "[^\\t\\n\\u000B\\f\\r\\u001C-\\u001F\\u0085\\p{Z}]+"
 
 # An integer as posts write it: an optional sign followed by ASCII decimal digits.
-INTEGER = "^[+-]?[0-9]+$"
+INTEGER = "\\A[+-]?[0-9]+\\z"
 
 # Post times: yyyy-MM-ddTHH:mm:ss.SSS, read as UTC.
 POST_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
-POST_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}$"
+POST_TIME = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}\\z"
 
 
 def _col(name: str) -> str:

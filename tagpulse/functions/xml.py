@@ -16,8 +16,9 @@ The checks follow XML 1.0 well-formedness for a one-element document:
 Attribute names match exactly, case included. Attribute values are normalised as an XML
 parser does (a literal tab, CR or LF becomes a space) and then entity-decoded.
 
-Every pattern is matched by ``java.util.regex`` with character-class loops only, which
-run iteratively, so lines of any length do not exhaust the stack.
+Patterns are matched by ``java.util.regex``. Loops over single characters run iteratively,
+and the loop over attributes is possessive: it never returns to an attribute it has read,
+so it needs no stack for each. Lines with any number of attributes are safe.
 
 Expressions are written as Spark SQL text (functions ending in ``_sql``) and turned into
 columns with one ``expr`` call each, which keeps building a plan cheap.
@@ -37,7 +38,7 @@ _VALUE = "(?:\"[^\"<]*\"|'[^'<]*')"
 
 # The whole line: one element, self-closing or with character data only.
 ELEMENT_LINE = (
-    f"\\A{_S}*<({_NAME})(?:{_S}+{_NAME}{_S}*={_S}*{_VALUE})*{_S}*"
+    f"\\A{_S}*<({_NAME})(?:{_S}+{_NAME}{_S}*={_S}*{_VALUE})*+{_S}*"
     f"(?:/>|>[^<]*</\\1{_S}*>){_S}*\\z"
 )
 # A self-closing line end, where ']]>' can only sit inside attribute values.

@@ -6,7 +6,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.functions import xml
+from tagpulse.functions import text, xml
 from tagpulse.operators import posts
 from tagpulse.sources import tables
 
@@ -140,3 +140,10 @@ def test_owner_kinds(spark):
     df = spark.createDataFrame([(v,) for v in values], "raw STRING")
     got = [r.kind for r in df.select(owner_kind("raw").alias("kind")).collect()]
     assert got == ["missing", "empty", "invalid", "minus_one", "minus_one", "zero", "zero", "user", "user"]
+
+
+def test_many_attributes_and_final_line_feeds(spark):
+    many = "<row " + " ".join(f'a{i}="1"' for i in range(50_000)) + " />"
+    rows = spark.createDataFrame([(many,), ('<row Id="12&#xA;" />',), ('<row Id="12" />',)], "value string")
+    read = rows.select(xml.is_element_line("value").alias("ok"), xml.attribute("value", "Id").alias("id"))
+    assert [tuple(r) for r in read.select("ok", text.parse_long("id")).collect()] == [(True, None), (True, None), (True, 12)]
