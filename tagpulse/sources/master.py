@@ -33,6 +33,20 @@ class MasterArchive:
         """Store the lines of one archive batch; a re-run of the batch replaces itself."""
         lines.select("value").write.mode("overwrite").parquet(self.batch_dir(batch_id))
 
+    def stream_start(self, checkpoint: str) -> int:
+        """First batch id of the stream with this checkpoint: the next free one at its first start.
+
+        The id is stored in the checkpoint's folder, so a restarted stream replaces only what it wrote
+        itself, and a new stream never touches earlier batches.
+        """
+        path = f"{checkpoint.rstrip('/')}/first_archive_batch"
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            return int(self.spark.read.schema("first BIGINT").parquet(path).first()[0])
+        taken = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.root) if d.startswith("batch_id=")]
+        first = max(taken, default=-1) + 1
+        self.spark.createDataFrame([(first,)], "first BIGINT").coalesce(1).write.mode("overwrite").parquet(path)
+        return first
+
     def load_dump(self, path: str) -> str:
         """Append a text dump (plain, gzip or bzip2; one line per post) as bulk batch -1.
 

@@ -118,17 +118,17 @@ class ViewStore:
         its completion marker after the whole write succeeded. Returns the batch ids.
         """
         root = f"{self.root}/deltas/{view}"
+        deltas = deltas.persist()
+        written = sorted(r[0] for r in deltas.select("batch_id").distinct().collect())
         (
             deltas.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(root)
         )
-        written = []
-        for d in list_dirs(self.spark, root):
-            if d.startswith("batch_id="):
-                mark_complete(self.spark, f"{root}/{d}")
-                written.append(int(d.split("=", 1)[1]))
+        deltas.unpersist()
+        for batch_id in written:
+            mark_complete(self.spark, self.delta_dir(view, batch_id))
         return written
 
     def deltas(self, view: str, schema: str, above: int | None = None) -> DataFrame:

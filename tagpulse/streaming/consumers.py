@@ -45,12 +45,14 @@ def quarantine(log_stream: DataFrame, out: str, checkpoint: str, once: bool = Tr
     return writer.trigger(availableNow=True).start() if once else writer.start()
 
 
-def archive(log_stream: DataFrame, master: MasterArchive, checkpoint: str, base: int = 0, once: bool = True):
+def archive(log_stream: DataFrame, master: MasterArchive, checkpoint: str, once: bool = True):
     """Append every record's raw line, unparsed, to the master dataset.
 
-    Micro-batch ``n`` becomes archive batch ``base + n``; a re-run replaces its own
-    folder, and readers only see folders whose write completed.
+    The stream's batches follow those that the archive held when it first started (see
+    :meth:`MasterArchive.stream_start`). A re-run replaces its own folder, and readers only
+    see folders whose write completed.
     """
+    base = master.stream_start(checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         master.append_batch(batch.select("value"), base + batch_id)

@@ -47,30 +47,36 @@ def batch_user_top_tags_delta(batch: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def live_tag_counts_view(store: ViewStore) -> DataFrame:
     """Stored tag counts plus every recorded delta above the snapshot's cut-off."""
-    base = store.read(TAG_COUNTS, tables.TAG_COUNT_SCHEMA)
-    deltas = store.deltas(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, above=store.cutoff())
+    version = store.latest()
+    base = store.read(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, version)
+    deltas = store.deltas(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, above=store.cutoff(version))
     return increments.apply_tag_count_delta(base, deltas.drop("batch_id"))
 
 
 def live_user_top_tags_view(store: ViewStore) -> DataFrame:
     """Stored top tags with every recorded delta above the cut-off added in place."""
-    base = store.read(USER_TOP_TAGS, tables.USER_TOP_TAGS_SCHEMA)
-    deltas = store.deltas(USER_TOP_TAGS, USER_TOP_TAGS_DELTA_SCHEMA, above=store.cutoff())
+    version = store.latest()
+    base = store.read(USER_TOP_TAGS, tables.USER_TOP_TAGS_SCHEMA, version)
+    deltas = store.deltas(USER_TOP_TAGS, USER_TOP_TAGS_DELTA_SCHEMA, above=store.cutoff(version))
     return increments.apply_user_top_tag_delta(base, deltas.drop("batch_id"))
 
 
-def stream_batch_base(spark: SparkSession, store: ViewStore) -> int:
+def stream_batch_base(spark: SparkSession, store: ViewStore, checkpoint: str) -> int:
     """First delta id of this store's stream: one above the snapshot cut-off, fixed at first use.
 
     Deltas are numbered ``base + micro-batch id`` so that they sort above the cut-off of
-    the snapshot the stream started from.
+    the snapshot the stream started from. The ids belong to one checkpoint: another one would
+    count from the same id and overwrite deltas, so it is refused.
     """
     path = f"{store.root}/stream/_base"
     if path_exists(spark, f"{path}/_SUCCESS"):
-        return int(spark.read.schema("base BIGINT").parquet(path).first()[0])
+        first = spark.read.schema("base BIGINT, checkpoint STRING").parquet(path).first()
+        if first["checkpoint"] != checkpoint.rstrip("/"):
+            raise ValueError(f"{store.root} is kept current by the stream with checkpoint {first['checkpoint']}")
+        return int(first["base"])
     cutoff = store.cutoff()
     base = 0 if cutoff is None else cutoff + 1
-    spark.createDataFrame([(base,)], "base BIGINT").coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(base, checkpoint.rstrip("/"))], "base BIGINT, checkpoint STRING").coalesce(1).write.mode("overwrite").parquet(path)
     return base
 
 
@@ -96,7 +102,7 @@ def start_live_views(
     records ``n`` as its cut-off, which retires exactly the deltas it folded in.
     """
     spark = log_stream.sparkSession
-    base = stream_batch_base(spark, store)
+    base = stream_batch_base(spark, store, checkpoint)
 
     def lookup() -> DataFrame:
         if lookup_path:

@@ -4,7 +4,10 @@ import datetime
 import os
 import tempfile
 
+import pytest
+
 from tagpulse.operators import posts, tags, users
+from tagpulse.operators.tags import monthly_tag_counts
 from tagpulse.plans import views
 from tagpulse.sources import tables
 from tagpulse.sources.master import MasterArchive
@@ -169,3 +172,29 @@ def test_live_job_archives_and_refresh_retires_its_deltas(spark):
     views.refresh_archive(spark, master, store)
     assert store.cutoff() == 1
     assert _counts(live.live_tag_counts_view(store)) == {**HISTORY_COUNTS, "python": 3, "zig": 1}
+
+
+def test_streams_never_replace_what_others_stored(spark, tmp_path):
+    log, master = f"{tmp_path}/log", MasterArchive(spark, f"{tmp_path}/master")
+    master.append_batch(spark.createDataFrame([("kept",)], "value string"), 0)
+    rows = [(0, 0, datetime.datetime(2021, 1, 4), "new")]
+    spark.createDataFrame(rows, "offset long, partition int, ts timestamp, value string").write.parquet(log)
+    for _ in range(2):
+        run_to_end(consumers.archive(parquet_log_stream(spark, log), master, f"{tmp_path}/first"))
+    run_to_end(consumers.archive(parquet_log_stream(spark, log), master, f"{tmp_path}/second"))
+    assert sorted((r.batch_id, r.value) for r in master.read().collect()) == [(0, "kept"), (1, "new"), (2, "new")]
+
+    store = ViewStore(spark, f"{tmp_path}/store")
+    live.run_live_views(spark, parquet_log_stream(spark, log), store, f"{tmp_path}/live", views=(live.TAG_COUNTS,))
+    with pytest.raises(ValueError):
+        live.run_live_views(spark, parquet_log_stream(spark, log), store, f"{tmp_path}/other", views=(live.TAG_COUNTS,))
+
+
+def test_months_are_those_of_utc(spark):
+    rows = spark.sql("select timestamp'2020-03-01 00:30:00Z' as created, 'a' as tag")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert monthly_tag_counts(rows).first()["month"] == datetime.date(2020, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
