@@ -12,15 +12,11 @@ from tagpulse.operators.posts import ANSWER, QUESTION, answers, questions
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Values stored in two or more rows: ``value``, ``copies``, ``batches``.
 
-    A first pass shuffles only a 64-bit hash and the length of each line to find
-    candidate values; only candidates (a small share) then travel whole through the
-    exact grouping, so a hash collision can add a candidate but never a wrong row.
+    One grouping, combined in each task first, so a line is read once and travels at most
+    once per task.
     """
-    keyed = lines.select("value", "batch_id", F.xxhash64("value").alias("_h"), F.length("value").alias("_len"))
-    candidates = keyed.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
     return (
-        keyed.join(candidates.select("_h", "_len"), ["_h", "_len"], "left_semi")
-        .groupBy("value")
+        lines.groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.size(F.collect_set("batch_id")).cast("bigint").alias("batches"),
@@ -60,10 +56,14 @@ def conflicting_post_versions(parsed: DataFrame) -> DataFrame:
 CURRENT_POST_COLUMNS = ("id", "post_type", "parent_id", "score", "owner_id", "tags", "batch_id", "value")
 
 
-def _version_key():
-    """Newest version first: batch, then LastActivityDate as text (absent lowest), then value."""
-    lad = F.col("LastActivityDate")
-    return F.struct(F.col("batch_id"), lad.isNotNull(), F.coalesce(lad, F.lit("")), F.col("value"))
+def _newest(columns: list[str]):
+    """The newest version of a post, as a struct that holds its line once.
+
+    Structs compare field by field: batch, then LastActivityDate as text (absent lowest),
+    then the line. Fields after the line are equal whenever the line is.
+    """
+    order = ["batch_id", "LastActivityDate", "value"]
+    return F.max(F.struct(*order, *[c for c in columns if c not in order]))
 
 
 def current_posts(parsed: DataFrame) -> DataFrame:
@@ -72,23 +72,22 @@ def current_posts(parsed: DataFrame) -> DataFrame:
     ``parsed`` holds the post columns, ``batch_id``, ``value`` and ``LastActivityDate``.
     Partial aggregation keeps one candidate per id per task before the shuffle.
     """
-    row = F.struct(*[F.col(c) for c in CURRENT_POST_COLUMNS], F.col("LastActivityDate"))
     return (
         parsed.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.max_by(row, _version_key()).alias("_kept"))
+        .agg(_newest(CURRENT_POST_COLUMNS).alias("_kept"))
         .select(*[F.col(f"_kept.{c}").alias(c) for c in CURRENT_POST_COLUMNS])
     )
 
 
 def current_attributes(parsed: DataFrame, attributes: list[str]) -> DataFrame:
     """``id``, ``post_type`` and the given attribute columns of each id's newest version."""
-    row = F.struct("post_type", *attributes)
+    columns = ["post_type", *attributes]
     return (
         parsed.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.max_by(row, _version_key()).alias("_kept"))
-        .select("id", "_kept.*")
+        .agg(_newest(columns).alias("_kept"))
+        .select("id", *[F.col(f"_kept.{c}").alias(c) for c in columns])
     )
 
 
@@ -101,10 +100,9 @@ def merge_current_posts(current: DataFrame, parsed_batch: DataFrame) -> DataFram
     """
     cols = [*CURRENT_POST_COLUMNS, "LastActivityDate"]
     both = current.select(*cols).unionByName(parsed_batch.where(F.col("id").isNotNull()).select(*cols))
-    row = F.struct(*[F.col(c) for c in cols])
     return (
         both.groupBy("id")
-        .agg(F.max_by(row, _version_key()).alias("_kept"))
+        .agg(_newest(cols).alias("_kept"))
         .select(*[F.col(f"_kept.{c}").alias(c) for c in cols])
     )
 

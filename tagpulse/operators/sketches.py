@@ -68,27 +68,15 @@ def merge_heavy_hitters(summary: DataFrame, batch_counts: DataFrame, capacity: i
     return misra_gries_prune(both.groupBy("tag").agg(F.sum("count").cast("bigint").alias("count")), capacity)
 
 
-def distinct_estimates(rows: DataFrame, group: str, item: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Distinct ``item`` per ``group``: HyperLogLog++ (relative std. dev. ``rsd``) for large
-    groups, an exact count for groups estimated below ``exact_below``.
-
-    Each task folds its rows into one small sketch per group before the shuffle. In a
-    small group a single register collision is already a large relative error, so those
-    groups, and only their rows, are counted exactly; above the threshold 5% is about
-    five standard deviations of the sketch.
+def distinct_estimates(rows: DataFrame, group: str, item: str, lg_registers: int = 14) -> DataFrame:
+    """Distinct ``item`` per ``group``, estimated by one HyperLogLog sketch per group.
+
+    Each task folds its rows into a sketch per group before the shuffle. A sketch starts as
+    a list of hashes, which keeps small groups almost exact, and turns into
+    ``2 ** lg_registers`` registers as it fills; 5% is then over five standard deviations.
     """
-    sketched = rows.groupBy(group).agg(F.approx_count_distinct(item, rsd).alias("_sketch"))
-    small = sketched.where(F.col("_sketch") < exact_below).select(group)
-    exact = (
-        rows.join(small, group, "left_semi")
-        .select(group, item)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketched.join(exact, group, "left").select(
-        group, F.coalesce("_exact", "_sketch").cast("bigint").alias("estimate")
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_registers))
+    return rows.groupBy(group).agg(sketch.alias("estimate"))
 
 
 def weighted_quantiles(hist: DataFrame, group: str, value: str, weight: str, probs: dict[str, float]) -> DataFrame:
