@@ -85,8 +85,10 @@ class Model:
 
 
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    rows = np.log1p(counts).astype(np.float32) * weights
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    rows = np.log1p(counts, dtype=np.float32)
+    rows *= weights
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    return rows
 
 
 def _blocks(texts: pa.Array) -> Iterator[W.Piece]:
@@ -124,17 +126,29 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Model:
         rows = [x.tobytes() for x in np.minimum(counts, 2**31 - 1).astype(np.int32)]
         return pa.RecordBatch.from_arrays([labels, pa.array(rows, pa.binary())], names=["label", "counts"])
 
-    rows = _counted(sample.withColumn("label", F.col("label").cast("int")), "label", "label int, counts binary", pack).toArrow()
-    if not rows.num_rows:
+    # One small row at a time, so that the driver holds a single matrix.
+    matrix, labels, order = np.zeros((most, TERMS), np.float32), [], []
+    mark = np.random.default_rng(19).integers(1, 1 << 62, TERMS)
+    counted = _counted(sample.withColumn("label", F.col("label").cast("int")), "label", "label int, counts binary", pack)
+    for row in counted.toLocalIterator():
+        counts = np.frombuffer(row["counts"], dtype=np.int32)
+        if len(labels) == len(matrix):
+            matrix = np.concatenate([matrix, np.zeros_like(matrix)])
+        matrix[len(labels)] = counts
+        labels.append(row["label"])
+        order.append((int(counts @ mark), row["label"]))
+    if not labels:
         return Model(np.ones(TERMS, np.float32), np.eye(TERMS, 1, dtype=np.float32), np.zeros((1, 1), np.float32), np.array([0.5], np.float32))
-    packed = sorted(zip(rows.column("counts").to_pylist(), rows.column("label").to_pylist(), strict=True))
-    counts = np.frombuffer(b"".join([c for c, _ in packed]), dtype=np.int32).reshape(len(packed), TERMS)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    matrix = _weighted(counts, weights)
+    # Rows arrive in any order; sorted, equal input gives an equal model.
+    matrix = matrix[sorted(range(len(order)), key=order.__getitem__)]
+    labels = np.array([y for _, y in sorted(order)], np.float32)
+    weights = np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
+    matrix = _weighted(matrix, weights)
     # The right singular vectors are the eigenvectors of the terms' products.
     _, vectors = np.linalg.eigh(matrix.T @ matrix)
-    model = Model(weights, np.ascontiguousarray(vectors[:, ::-1][:, :DIMENSIONS]), np.zeros((0, 0)), np.array([y for _, y in packed], np.float32))
-    model.vectors = model.project(counts)
+    model = Model(weights, np.ascontiguousarray(vectors[:, ::-1][:, :DIMENSIONS]), np.zeros((0, 0), np.float32), labels)
+    vectors = matrix @ model.directions
+    model.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return model
 
 
