@@ -84,8 +84,8 @@ class Model:
         return np.clip(score, 0.0, 1.0).astype(np.float64)
 
 
-def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    rows = np.log1p(counts, dtype=np.float32)
+def _weighted(counts: np.ndarray, weights: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    rows = np.log1p(counts, dtype=np.float32, out=out)
     rows *= weights
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
     return rows
@@ -143,7 +143,7 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Model:
     matrix = matrix[sorted(range(len(order)), key=order.__getitem__)]
     labels = np.array([y for _, y in sorted(order)], np.float32)
     weights = np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    matrix = _weighted(matrix, weights)
+    matrix = _weighted(matrix, weights, out=matrix)
     # The right singular vectors are the eigenvectors of the terms' products.
     _, vectors = np.linalg.eigh(matrix.T @ matrix)
     model = Model(weights, np.ascontiguousarray(vectors[:, ::-1][:, :DIMENSIONS]), np.zeros((0, 0), np.float32), labels)
