@@ -221,13 +221,16 @@ def fit(texts: list[str], labels: np.ndarray) -> Network:
 
 
 def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, longest: int = TRAINING_CHARACTERS) -> Network:
-    """Fit the network on at most ``most`` rows of ``labelled(doc_id, text, label)``.
+    """Fit the network on at most ``most`` documents of ``labelled(doc_id, text, label)``.
 
-    The sample is fixed by a hash of ``doc_id`` among texts of at most ``longest``
-    characters. Rows without a label or text are skipped.
+    The sample is fixed by a hash of ``doc_id``; texts in it of over ``longest`` characters
+    are left out. Rows without an id, a label or a text are skipped.
     """
-    fits = labelled.where((F.length("text") <= longest) & F.col("label").isNotNull())
-    rows = fits.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).select("text", F.col("label").cast("float")).toArrow()
+    known = labelled.where("label is not null and doc_id is not null")
+    # Ids are chosen first, so that only the sample's texts move.
+    ids = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sample = known.join(F.broadcast(ids), "doc_id", "left_semi").where(F.length("text") <= longest)
+    rows = sample.select("doc_id", "text", F.col("label").cast("float")).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return fit(rows.column("text").to_pylist(), rows.column("label").to_numpy().astype(np.float32))
 
 
