@@ -7,7 +7,8 @@ lines are posts and how their attributes decode.
 The checks follow XML 1.0 well-formedness for a one-element document:
 
 * white space around the element is limited to XML white space (space, tab, CR, LF);
-* the element is self-closing or has only character data up to a matching end tag;
+* the element is self-closing or ends with its matching end tag; what is between may hold
+  character data, well-formed child elements, comments, CDATA and processing instructions;
 * attribute values are quoted with ``"`` or ``'`` and hold no raw ``<``;
 * every ``&`` starts one of the five predefined entities or a character reference to a
   legal XML character;
@@ -57,6 +58,16 @@ UNUSUAL_AMPERSAND = (
 )
 # Character data may not contain this sequence.
 CDATA_END = "]]>"
+# Content that is neither character data nor an element: comments, CDATA sections and
+# processing instructions (whose name is never 'xml').
+NON_ELEMENT = (
+    f"<!--(?:[^-]|-[^-])*+-->|<!\\[CDATA\\[(?s:.*?)\\]\\]>|<\\?(?![xX][mM][lL](?:{_S}|\\?)){_NAME}(?:{_S}(?s:.*?))?\\?>"
+)
+# A start, end or empty-element tag, and the start of the line's first tag.
+TAG = f"</{_NAME}{_S}*>|<{_NAME}(?:{_S}+{_NAME}{_S}*={_S}*{_VALUE})*+{_S}*/?>"
+FIRST_TAG = f"\\A{_S}*(<{_NAME}(?:{_S}+{_NAME}{_S}*={_S}*{_VALUE})*+)"
+TAG_NAME = f"\\A</?({_NAME})"
+TAG_ATTRIBUTE = f"{_S}({_NAME}){_S}*={_S}*{_VALUE}"
 # One attribute: name in group 1, quoted value in group 2.
 ATTRIBUTE = f"{_S}({_NAME}){_S}*={_S}*(\"[^\"]*\"|'[^']*')"
 # Character references by base, digits without leading zeros in group 1.
@@ -118,6 +129,42 @@ def references_ok_sql(v: str) -> str:
     return f"(NOT {v} RLIKE {sql_str(UNUSUAL_AMPERSAND)} OR {exact})"
 
 
+def without_content_sql(v: str) -> str:
+    """The line with a well-formed element's children and other content taken out.
+
+    Post lines hold one tag, so only lines with a second ``<`` are looked at. If tags nest
+    properly and everything between them is well-formed, the element is rewritten as an
+    empty one with the same attributes. Any other line is returned as it is, for the checks
+    of a single element to judge.
+    """
+    # A dot stands for what was taken out, so that it still counts as text: outside the
+    # element it makes the line no post, and inside it keeps neighbours apart.
+    elements = f"regexp_replace({v}, {sql_str(NON_ELEMENT)}, '.')"
+    name = f"regexp_extract(t, {sql_str(TAG_NAME)}, 1)"
+    names = f"regexp_extract_all(t, {sql_str(TAG_ATTRIBUTE)}, 1)"
+    # Open elements as 'outer<inner<'. Null once tags do not match or the first element is over.
+    nesting = (
+        f"aggregate(x.tags, CAST('<' AS STRING), (open, t) -> CASE "
+        f"WHEN open = '' THEN NULL "
+        f"WHEN startswith(t, '</') THEN CASE WHEN endswith(open, concat('<', {name}, '<')) "
+        f"THEN CASE WHEN length(open) = length({name}) + 2 THEN '' ELSE left(open, length(open) - length({name}) - 1) END END "
+        f"WHEN endswith(t, '/>') THEN CASE WHEN open = '<' THEN '' ELSE open END "
+        f"ELSE concat(open, {name}, '<') END)"
+    )
+    whole = f"\\A{_S}*<>(?:(?s:.*)<>)?{_S}*\\z"
+    well_formed = (
+        f"x.text RLIKE {sql_str(whole)} AND instr(replace(x.text, '<>', ''), '<') = 0 "
+        f"AND instr(x.text, {sql_str(CDATA_END)}) = 0 AND {references_ok_sql('line')} "
+        f"AND forall(x.tags, t -> size(array_distinct({names})) = size({names})) AND {nesting} <=> ''"
+    )
+    # Each lambda names a value that the next step reads more than once.
+    parts = f"struct(regexp_replace(line, {sql_str(TAG)}, '<>') AS text, regexp_extract_all(line, {sql_str(TAG)}, 0) AS tags)"
+    judged = f"exists(array({elements}), line -> exists(array({parts}), x -> {well_formed}))"
+    emptied = f"concat(regexp_extract({v}, {sql_str(FIRST_TAG)}, 1), '/>')"
+    clean = f"NOT {v} RLIKE {sql_str(ILLEGAL_CHAR)}"
+    return f"CASE WHEN locate('<', {v}, locate('<', {v}) + 1) > 0 AND {clean} AND {judged} THEN {emptied} ELSE {v} END"
+
+
 def has_element_shape_sql(v: str) -> str:
     """The line is one element with well-formed tags, quoting and characters."""
     no_cdata_end = f"(instr({v}, {sql_str(CDATA_END)}) = 0 OR {v} RLIKE {sql_str(SELF_CLOSED_END)})"

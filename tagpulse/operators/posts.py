@@ -23,6 +23,7 @@ from tagpulse.functions.xml import (
     references_ok_sql,
     unique_names_sql,
     unquote_attribute_sql,
+    without_content_sql,
 )
 
 QUESTION = "1"
@@ -51,9 +52,11 @@ def parse_lines(
     """
     wanted = list(dict.fromkeys(["Id", "PostTypeId", "ParentId", "Score", "OwnerUserId", "Tags", *attributes]))
     slots = {name: f"_a{i}" for i, name in enumerate(wanted)}
-    carry = [F.col(c) for c in keep] + [F.col("value")]
-    v = "`value`"
-    staged = lines.select(
+    passthrough = [F.col(c) for c in keep] + ([F.col("value")] if keep_value else [])
+    carry = [*passthrough, F.col("_line")]
+    v = "`_line`"
+    staged = lines.select(*passthrough, F.expr(without_content_sql("`value`")).alias("_line"))
+    staged = staged.select(
         *carry,
         F.expr(has_element_shape_sql(v)).alias("_shape"),
         F.expr(references_ok_sql(v)).alias("_refs_ok"),
@@ -94,7 +97,6 @@ def parse_lines(
         F.expr(tokenize_tags_sql(attr("Tags"))).alias("tags"),
         F.col(slots["OwnerUserId"]).alias("owner_raw"),
     ] + [F.col(slots[a]).alias(a) for a in attributes]
-    passthrough = [F.col(c) for c in keep] + ([F.col("value")] if keep_value else [])
     # The generator is a barrier: filters on its output are not pushed into the stages.
     return staged.select(*passthrough, F.inline(F.array(F.struct(*fields))))
 
@@ -117,7 +119,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     ``value`` and ``batch_id`` are copied unchanged; repeated lines give repeated rows.
     Only the well-formedness check runs, not the attribute decoding.
     """
-    return lines.where(~is_element_line("value")).select("value", "batch_id")
+    return not_elements(lines).select("value", "batch_id")
+
+
+def not_elements(lines: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose ``value`` is not exactly one well-formed XML element."""
+    bare = F.struct(F.expr(without_content_sql("`value`")).alias("_line"))
+    return lines.select("*", F.inline(F.array(bare))).where(~is_element_line("_line")).drop("_line")
 
 
 def questions(posts: DataFrame) -> DataFrame:

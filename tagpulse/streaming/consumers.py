@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.xml import is_element_line
 from tagpulse.operators import posts, tags
 from tagpulse.operators.posts import parse_lines
 from tagpulse.sources.master import MasterArchive
@@ -40,7 +39,7 @@ def replay(log_stream: DataFrame, out: str, checkpoint: str, once: bool = True):
 
 def quarantine(log_stream: DataFrame, out: str, checkpoint: str, once: bool = True):
     """Divert records that are not posts to their own table; the stream never stops on them."""
-    bad = log_stream.where(~is_element_line("value")).select("partition", "offset", "value")
+    bad = posts.not_elements(log_stream).select("partition", "offset", "value")
     writer = bad.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start() if once else writer.start()
 

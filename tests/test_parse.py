@@ -68,6 +68,25 @@ EDGE_LINES = [
     '<row Id="20" PostTypeId="1" Tags="x">a]]>b</row>',
     '<row Id="21" PostTypeId="1" Body="a]]>b" Tags="&#x1F600;"/>',
     '<row Id="99999999999999999999" PostTypeId="2" OwnerUserId="+7" ParentId="-0" Score="+2"/>',
+    '<row Id="30" PostTypeId="1" Tags="x"><b/></row>',
+    '<row Id="31" PostTypeId="1" Tags="x"> a <b Id="9" Score="1">c<b>&lt;</b></b> <!-- & < - --> </row> ',
+    '<row Id="32" PostTypeId="1"><![CDATA[<a> & <!-- ]]><?note <b> & ?></row>',
+    '<row Id="33" PostTypeId="1"><b></row></b>',
+    '<row Id="34" PostTypeId="1"><b x="1" x="2"/></row>',
+    '<row Id="35" PostTypeId="1"><b>&nbsp;</b></row>',
+    '<row Id="36" PostTypeId="1"><b>a]]>b</b></row>',
+    '<row Id="37" PostTypeId="1"><!-- a -- b --></row>',
+    '<row Id="38" PostTypeId="1"/><row Id="39"/>',
+    '<row Id="40" PostTypeId="1"><b></row>',
+    '<row Id="41" PostTypeId="1"></b></row>',
+    '<row Id="42" PostTypeId="1"><b/></row><c/>',
+    '<row Id="43" PostTypeId="1"><?xml version="1.0"?></row>',
+    '<row Id="44" PostTypeId="1">a < b</row>',
+    '<row Id="45" PostTypeId="1"><row/><row></row></row>',
+    '<row Id="46" Id="47"><b/></row>',
+    '<row Id="48"><aa><a/></aa></row>',
+    '<row Id="49"><aa></a></row>',
+    '<row Id="50" Body="a]]>b"><b x="]]>"/></row>',
 ]
 
 
@@ -142,6 +161,12 @@ def test_owner_kinds(spark):
     assert got == ["missing", "empty", "invalid", "minus_one", "minus_one", "zero", "zero", "user", "user"]
 
 
+def test_a_line_with_many_children(spark):
+    many = '<row Id="5">' + '<b x="1">text</b>' * 20_000 + "</row>"
+    assert [r.id for r in posts.parse_posts(_lines(spark, [many, many + "<b/>"])).collect()] == [5]
+    assert posts.malformed_lines(_lines(spark, [many, many + "<b/>"])).count() == 1
+
+
 def test_many_attributes_and_final_line_feeds(spark):
     many = "<row " + " ".join(f'a{i}="1"' for i in range(50_000)) + " />"
     rows = spark.createDataFrame([(many,), ('<row Id="12&#xA;" />',), ('<row Id="12" />',)], "value string")
