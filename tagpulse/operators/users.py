@@ -122,3 +122,27 @@ def user_answer_summary(valid_answers: DataFrame, stats: DataFrame) -> DataFrame
         "total_score",
         F.coalesce("distinct_tags", F.lit(0)).cast("bigint").alias("distinct_tags"),
     )
+
+
+def joined_tag_stats(answers: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``, owner and tag: the joined answer rows summed (``total_score``, ``count``)."""
+    per_parent = answers.groupBy(*keys, "parent_id", "owner_id").agg(
+        F.sum("score").alias("_score"), F.count(F.lit(1)).alias("_n")
+    )
+    joined = per_parent.join(lookup, per_parent["parent_id"] == lookup["id"])
+    return (
+        joined.select(*keys, "owner_id", "_score", "_n", F.explode("tags").alias("tag"))
+        .groupBy(*keys, "owner_id", "tag")
+        .agg(F.sum("_score").cast("bigint").alias("total_score"), F.sum("_n").cast("bigint").alias("count"))
+    )
+
+
+def top_tags_per_period(answers: DataFrame, lookup: DataFrame, period: str) -> DataFrame:
+    """Each user's :data:`TOP_K` tags by mean score within each value of column ``period``."""
+    order = Window.partitionBy(period, "owner_id").orderBy(mean_score().desc(), F.col("tag").asc())
+    return (
+        joined_tag_stats(answers, lookup, period)
+        .withColumn("tag_rank", F.row_number().over(order).cast("bigint"))
+        .where(F.col("tag_rank") <= TOP_K)
+        .select(period, "owner_id", "tag_rank", "tag", "total_score", "count")
+    )

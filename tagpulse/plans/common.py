@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagpulse.operators.posts import POST_COLUMNS, parse_lines
 from tagpulse.sources import tables
+from tagpulse.sources.master import MasterArchive
+from tagpulse.sources.snapshots import list_dirs, path_exists
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -22,9 +25,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_master(spark: SparkSession, path: str) -> DataFrame:
+    """The master dataset (``value``, ``batch_id``) at ``path``.
+
+    ``path`` is a data folder with a ``post_lines`` table, a master archive, or a raw posts
+    file (plain, gzip or bzip2; a folder of such files also works), read as batch -1.
+    """
+    if path_exists(spark, tables.table_path(path, "post_lines")):
+        return tables.post_lines(spark, path)
+    if any(name == "bulk" or name.startswith("batch_id=") for name in list_dirs(spark, path)):
+        return MasterArchive(spark, path).read()
+    return spark.read.text(path).select("value", F.lit(-1).cast("bigint").alias("batch_id"))
+
+
 def master_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The master dataset (``value``, ``batch_id``) of a data folder."""
-    return spread(tables.post_lines(spark, folder))
+    """The master dataset of :func:`read_master`, over at least as many tasks as cores."""
+    return spread(read_master(spark, folder))
 
 
 def parsed_master(

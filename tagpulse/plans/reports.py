@@ -280,31 +280,12 @@ def micro_batch_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.count_tags(rows, "batch_start")
 
 
-def stream_static_rows(answers_with_batch: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
-    """Per ``keys``, owner and tag: the joined answer rows summed (``total_score``, ``count``)."""
-    per_parent = answers_with_batch.groupBy(*keys, "parent_id", "owner_id").agg(
-        F.sum("score").alias("_score"), F.count(F.lit(1)).alias("_n")
-    )
-    joined = per_parent.join(lookup, per_parent["parent_id"] == lookup["id"])
-    return (
-        joined.select(*keys, "owner_id", "_score", "_n", F.explode("tags").alias("tag"))
-        .groupBy(*keys, "owner_id", "tag")
-        .agg(F.sum("_score").cast("bigint").alias("total_score"), F.sum("_n").cast("bigint").alias("count"))
-    )
-
-
 def micro_batch_user_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's top three tags within each 2-second micro-batch of the log."""
 
     p = log_posts(spark, data_dir).withColumn("batch_start", tags.time_bucket(F.col("ts"), MICRO_BATCH_SECONDS))
     va = p.where(posts.is_valid_answer()).select("batch_start", "parent_id", "score", "owner_id")
-    stats = stream_static_rows(va, tables.question_lookup(spark, data_dir), "batch_start")
-    order = Window.partitionBy("batch_start", "owner_id").orderBy(users.mean_score().desc(), F.col("tag").asc())
-    return (
-        stats.withColumn("tag_rank", F.row_number().over(order).cast("bigint"))
-        .where(F.col("tag_rank") <= users.TOP_K)
-        .select("batch_start", "owner_id", "tag_rank", "tag", "total_score", "count")
-    )
+    return users.top_tags_per_period(va, tables.question_lookup(spark, data_dir), "batch_start")
 
 
 def _log_valid_answers(spark: SparkSession, data_dir: str) -> DataFrame:

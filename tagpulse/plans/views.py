@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import increments, posts, tags, users
-from tagpulse.plans.common import master_lines, master_posts, parsed_master, spread
+from tagpulse.plans.common import master_lines, master_posts, parsed_master, read_master, spread
 from tagpulse.session import checkpoint_root, work_dir
 from tagpulse.sources import tables
 from tagpulse.sources.master import MasterArchive
@@ -65,8 +65,19 @@ def all_views(p: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def new_store(spark: SparkSession, job: str) -> ViewStore:
-    return ViewStore(spark, work_dir(spark, job))
+def new_store(spark: SparkSession, job: str, path: str | None = None) -> ViewStore:
+    """The lasting store at ``path``, which batch and live jobs share, or a new one for this run."""
+    return ViewStore(spark, path or work_dir(spark, job))
+
+
+def last_batch(spark: SparkSession, data_dir: str) -> int | None:
+    """The largest batch id that the master dataset holds now."""
+    return read_master(spark, data_dir).agg(F.max("batch_id")).first()[0]
+
+
+def up_to(p: DataFrame, cutoff: int | None) -> DataFrame:
+    """Rows of the batches up to ``cutoff``; all rows when it is unknown."""
+    return p if cutoff is None else p.where(F.col("batch_id") <= cutoff)
 
 
 # Jobs ------------------------------------------------------------------------------------
@@ -93,11 +104,11 @@ def rejected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("value STRING, batch_id BIGINT, post_type STRING, reason STRING").parquet(path)
 
 
-def build_question_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_question_lookup(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Publish the question lookup as a complete snapshot and return it."""
-    store = new_store(spark, "build_question_lookup")
-    lookup = posts.question_lookup(narrow_posts(master_posts(spark, data_dir)))
-    store.publish({QUESTIONS: lookup}, None)
+    store, cutoff = new_store(spark, "build_question_lookup", store_path), last_batch(spark, data_dir)
+    lookup = posts.question_lookup(up_to(narrow_posts(master_posts(spark, data_dir)), cutoff))
+    store.publish({QUESTIONS: lookup}, cutoff)
     return store.read(QUESTIONS, tables.QUESTION_LOOKUP_SCHEMA)
 
 
@@ -135,22 +146,23 @@ def top_user_tags_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.top_user_tags(user_tag_stats(spark, data_dir))
 
 
-def batch_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_tag_counts(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """All-time tag counts over the whole master dataset, published as the tag-count view."""
-    store = new_store(spark, "batch_tag_counts")
-    store.publish({TAG_COUNTS: tag_counts_view(narrow_posts(master_posts(spark, data_dir)))}, None)
+    store, cutoff = new_store(spark, "batch_tag_counts", store_path), last_batch(spark, data_dir)
+    p = up_to(narrow_posts(master_posts(spark, data_dir)), cutoff)
+    store.publish({TAG_COUNTS: tag_counts_view(p)}, cutoff)
     return store.read(TAG_COUNTS, tables.TAG_COUNT_SCHEMA)
 
 
-def batch_user_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_user_top_tags(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Each user's three best tags by mean answer score; also publishes the question lookup.
 
     The master dataset is parsed once; both published tables read that parse.
     """
-    store = new_store(spark, "batch_user_top_tags")
-    p = parse_once(spark, data_dir)
+    store, cutoff = new_store(spark, "batch_user_top_tags", store_path), last_batch(spark, data_dir)
+    p = up_to(parse_once(spark, data_dir), cutoff)
     lookup = posts.question_lookup(p)
-    store.publish({USER_TOP_TAGS: user_top_tags_view(p, lookup), QUESTIONS: lookup}, None)
+    store.publish({USER_TOP_TAGS: user_top_tags_view(p, lookup), QUESTIONS: lookup}, cutoff)
     return store.read(USER_TOP_TAGS, tables.USER_TOP_TAGS_SCHEMA)
 
 
@@ -160,11 +172,8 @@ def refresh(spark: SparkSession, data_dir: str, store: ViewStore) -> str:
     The cut-off is fixed first, as the largest batch id present, and only lines up to it
     are read; deltas above it stay applicable after the refresh.
     """
-    cutoff = tables.post_lines(spark, data_dir).agg(F.max("batch_id")).first()[0]
-    p = parse_once(spark, data_dir)
-    if cutoff is not None:
-        p = p.where(F.col("batch_id") <= cutoff)
-    return store.publish(all_views(p), cutoff)
+    cutoff = last_batch(spark, data_dir)
+    return store.publish(all_views(up_to(parse_once(spark, data_dir), cutoff)), cutoff)
 
 
 def refresh_archive(spark: SparkSession, master: MasterArchive, store: ViewStore) -> str:
@@ -182,9 +191,9 @@ def refresh_archive(spark: SparkSession, master: MasterArchive, store: ViewStore
     return store.publish(all_views(p), cutoff)
 
 
-def refresh_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_views(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Run a refresh and report each published table: ``view, rows, cutoff_batch_id``."""
-    store = new_store(spark, "refresh_views")
+    store = new_store(spark, "refresh_views", store_path)
     version = refresh(spark, data_dir, store)
     cutoff = store.cutoff(version)
     schemas = {

@@ -33,6 +33,11 @@ class MasterArchive:
         """Store the lines of one archive batch; a re-run of the batch replaces itself."""
         lines.select("value").write.mode("overwrite").parquet(self.batch_dir(batch_id))
 
+    def next_batch(self) -> int:
+        """The id after the largest batch that the archive holds."""
+        taken = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.root) if d.startswith("batch_id=")]
+        return max(taken, default=-1) + 1
+
     def stream_start(self, checkpoint: str) -> int:
         """First batch id of the stream with this checkpoint: the next free one at its first start.
 
@@ -42,8 +47,7 @@ class MasterArchive:
         path = f"{checkpoint.rstrip('/')}/first_archive_batch"
         if path_exists(self.spark, f"{path}/_SUCCESS"):
             return int(self.spark.read.schema("first BIGINT").parquet(path).first()[0])
-        taken = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.root) if d.startswith("batch_id=")]
-        first = max(taken, default=-1) + 1
+        first = self.next_batch()
         self.spark.createDataFrame([(first,)], "first BIGINT").coalesce(1).write.mode("overwrite").parquet(path)
         return first
 

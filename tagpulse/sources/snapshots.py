@@ -83,13 +83,16 @@ class ViewStore:
             if path_exists(self.spark, f"{self._snapshot_dir(v)}/{CUTOFF}/_SUCCESS")
         ]
 
-    def latest(self) -> str | None:
-        found = self.versions()
-        return found[-1] if found else None
+    def latest(self, view: str | None = None) -> str | None:
+        """The newest complete snapshot, or the newest that holds ``view``: jobs may publish one view."""
+        for version in reversed(self.versions()):
+            if view is None or path_exists(self.spark, f"{self._snapshot_dir(version)}/{view}/_SUCCESS"):
+                return version
+        return None
 
     def read(self, name: str, schema: str, version: str | None = None) -> DataFrame:
         """A view of a snapshot (the newest by default); empty before the first publish."""
-        version = version or self.latest()
+        version = version or self.latest(name)
         if version is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self._snapshot_dir(version)}/{name}")

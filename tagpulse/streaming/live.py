@@ -39,15 +39,22 @@ def batch_tag_count_delta(batch: DataFrame) -> DataFrame:
     return tags.count_tags(tags.question_tag_rows(batch_posts(batch).select(*posts.POST_COLUMNS)))
 
 
-def batch_user_top_tags_delta(batch: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each user's top three tags within one micro-batch, answers joined to ``lookup``."""
+def batch_user_top_tags_delta(batch: DataFrame, lookup: DataFrame, period: int | None = None) -> DataFrame:
+    """Each user's top three tags within one micro-batch, answers joined to ``lookup``.
+
+    With ``period`` they are the top three of every ``period`` seconds of record time, so that the
+    result does not depend on how Spark cuts the stream into micro-batches.
+    """
+    if period:
+        answers = batch_posts(batch).where(posts.is_valid_answer()).withColumn("_period", tags.time_bucket(F.col("ts"), period))
+        return users.top_tags_per_period(answers, lookup, "_period").drop("_period")
     stats = users.user_tag_stats(posts.valid_answers(batch_posts(batch)), lookup)
     return users.top_user_tags(stats)
 
 
 def live_tag_counts_view(store: ViewStore) -> DataFrame:
     """Stored tag counts plus every recorded delta above the snapshot's cut-off."""
-    version = store.latest()
+    version = store.latest(TAG_COUNTS)
     base = store.read(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, version)
     deltas = store.deltas(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, above=store.cutoff(version))
     return increments.apply_tag_count_delta(base, deltas.drop("batch_id"))
@@ -55,17 +62,17 @@ def live_tag_counts_view(store: ViewStore) -> DataFrame:
 
 def live_user_top_tags_view(store: ViewStore) -> DataFrame:
     """Stored top tags with every recorded delta above the cut-off added in place."""
-    version = store.latest()
+    version = store.latest(USER_TOP_TAGS)
     base = store.read(USER_TOP_TAGS, tables.USER_TOP_TAGS_SCHEMA, version)
     deltas = store.deltas(USER_TOP_TAGS, USER_TOP_TAGS_DELTA_SCHEMA, above=store.cutoff(version))
     return increments.apply_user_top_tag_delta(base, deltas.drop("batch_id"))
 
 
-def stream_batch_base(spark: SparkSession, store: ViewStore, checkpoint: str) -> int:
+def stream_batch_base(spark: SparkSession, store: ViewStore, checkpoint: str, archive: MasterArchive | None = None) -> int:
     """First delta id of this store's stream: one above the snapshot cut-off, fixed at first use.
 
     Deltas are numbered ``base + micro-batch id`` so that they sort above the cut-off of
-    the snapshot the stream started from. The ids belong to one checkpoint: another one would
+    the snapshot the stream started from, and above all batches of ``archive``. The ids belong to one checkpoint: another one would
     count from the same id and overwrite deltas, so it is refused.
     """
     path = f"{store.root}/stream/_base"
@@ -75,7 +82,7 @@ def stream_batch_base(spark: SparkSession, store: ViewStore, checkpoint: str) ->
             raise ValueError(f"{store.root} is kept current by the stream with checkpoint {first['checkpoint']}")
         return int(first["base"])
     cutoff = store.cutoff()
-    base = 0 if cutoff is None else cutoff + 1
+    base = max(0 if cutoff is None else cutoff + 1, 0 if archive is None else archive.next_batch())
     spark.createDataFrame([(base, checkpoint.rstrip("/"))], "base BIGINT, checkpoint STRING").coalesce(1).write.mode("overwrite").parquet(path)
     return base
 
@@ -88,6 +95,7 @@ def start_live_views(
     once: bool = True,
     archive: MasterArchive | None = None,
     views: tuple[str, ...] = (TAG_COUNTS, USER_TOP_TAGS),
+    period: int | None = None,
 ):
     """Start the live job: per micro-batch, write the tag-count and top-tags deltas.
 
@@ -95,14 +103,15 @@ def start_live_views(
     the store's newest snapshot), so a refresh is seen by the next batch. Questions that
     arrive on the stream are not looked up; their answers count after the next refresh.
 
-    ``views`` names the views to maintain (both by default).
+    ``views`` names the views to maintain (both by default). ``period`` is that of
+    :func:`batch_user_top_tags_delta`.
 
     With ``archive``, the batch's raw lines are then appended to the master dataset under
     the same batch id as its deltas. A refresh that reads the archive up to batch ``n``
     records ``n`` as its cut-off, which retires exactly the deltas it folded in.
     """
     spark = log_stream.sparkSession
-    base = stream_batch_base(spark, store, checkpoint)
+    base = stream_batch_base(spark, store, checkpoint, archive)
 
     def lookup() -> DataFrame:
         if lookup_path:
@@ -114,7 +123,7 @@ def start_live_views(
         if TAG_COUNTS in views:
             store.write_delta(TAG_COUNTS, base + batch_id, batch_tag_count_delta(batch))
         if USER_TOP_TAGS in views:
-            store.write_delta(USER_TOP_TAGS, base + batch_id, batch_user_top_tags_delta(batch, lookup()))
+            store.write_delta(USER_TOP_TAGS, base + batch_id, batch_user_top_tags_delta(batch, lookup(), period))
         if archive is not None:
             archive.append_batch(batch.select("value"), base + batch_id)
         batch.unpersist()

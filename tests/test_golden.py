@@ -198,3 +198,18 @@ def test_months_are_those_of_utc(spark):
         assert monthly_tag_counts(rows).first()["month"] == datetime.date(2020, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_batch_and_live_jobs_share_one_store(spark, tmp_path):
+    from tagpulse.__main__ import run_live
+
+    raw, log, store = f"{tmp_path}/Posts.xml", f"{tmp_path}/log", f"{tmp_path}/store"
+    with open(raw, "w", encoding="utf-8") as f:
+        f.write("\n".join(HISTORY) + "\n")
+    assert _counts(views.batch_tag_counts(spark, raw, store)) == HISTORY_COUNTS
+    assert _top(views.batch_user_top_tags(spark, raw, store)) == HISTORY_TOP
+    _log(spark, log, MICRO_BATCH)
+    for _ in range(2):
+        run_live(spark, log, store, once=True)
+    assert _counts(live.live_tag_counts_view(ViewStore(spark, store))) == {**HISTORY_COUNTS, "python": 3}
+    assert _top(live.live_user_top_tags_view(ViewStore(spark, store)))[100][1] == ("sql", 37, 2)
