@@ -6,6 +6,7 @@ import datetime
 import brute
 import pytest
 
+from tagpulse.operators import similarity
 from tagpulse.plans import reports, views
 
 
@@ -458,3 +459,23 @@ def test_batch_deltas_sum_to_counts_and_rewrites_replace(spark, folder, ps):
     for r in store.deltas("tag_counts", tables.TAG_COUNT_SCHEMA).collect():
         again[r.tag] += r["count"]
     assert again == summed
+
+
+def test_near_duplicates_miss_no_pair(spark):
+    import random
+
+    # Made-up word sets: random ones, copies, and copies with a few words changed.
+    rng = random.Random(3)
+    sets = [set(rng.choices([f"w{i}" for i in range(60)], k=rng.choice([1, 5, 20, 40]))) for _ in range(60)]
+    for words in sets[:40]:
+        sets.append(set(words))
+        sets.append(set(sorted(words)[1:]) | {f"new{len(sets)}"} if len(sets) % 2 else words | {f"new{len(sets)}"})
+    docs = spark.createDataFrame([(i, sorted(w)) for i, w in enumerate([*sets, set()])], "id long, words array<string>")
+    expected = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a in range(len(sets)) for b in range(a + 1, len(sets))
+        if len(sets[a] & sets[b]) >= 0.9 * len(sets[a] | sets[b])
+    }
+    rows = similarity.near_duplicates(docs).collect()
+    assert {(r.id_a, r.id_b): r.similarity_estimate for r in rows} == expected
+    assert len(rows) == len(expected) > 60
