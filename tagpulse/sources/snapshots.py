@@ -135,14 +135,15 @@ class ViewStore:
         return written
 
     def deltas(self, view: str, schema: str, above: int | None = None) -> DataFrame:
-        """All complete deltas of ``view`` with ``batch_id`` above ``above``, tagged by batch."""
+        """All complete deltas of ``view`` with ``batch_id`` above ``above``, tagged by batch.
+
+        Only folders above ``above`` are looked into, so deltas that a refresh has folded into
+        a snapshot cost later readers nothing.
+        """
         root = f"{self.root}/deltas/{view}"
-        ids = [
-            int(d.split("=", 1)[1])
-            for d in list_dirs(self.spark, root)
-            if d.startswith("batch_id=") and path_exists(self.spark, f"{root}/{d}/_SUCCESS")
-        ]
+        ids = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, root) if d.startswith("batch_id=")]
         ids = [i for i in ids if above is None or i > above]
+        ids = [i for i in ids if path_exists(self.spark, f"{self.delta_dir(view, i)}/_SUCCESS")]
         empty = self.spark.createDataFrame([], f"{schema}, batch_id BIGINT")
         if not ids:
             return empty

@@ -4,6 +4,7 @@ import collections
 import datetime
 
 import brute
+import numpy as np
 import pytest
 
 from tagpulse.operators import similarity
@@ -479,3 +480,19 @@ def test_near_duplicates_miss_no_pair(spark):
     rows = similarity.near_duplicates(docs).collect()
     assert {(r.id_a, r.id_b): r.similarity_estimate for r in rows} == expected
     assert len(rows) == len(expected) > 60
+
+
+def test_similar_users_of_a_hot_tag(spark):
+    # Made-up users who all answer one tag, half of them nothing else.
+    rng = np.random.default_rng(5)
+    counts = np.where(rng.random((600, 40)) < 0.05, rng.integers(1, 9, (600, 40)), 0)
+    counts[::2] = 0
+    counts[:, 0] = rng.integers(1, 9, 600)
+    stats = [(i, f"t{t}", int(n)) for i, row in enumerate(counts) for t, n in enumerate(row) if n]
+    unit = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    cosines = unit @ unit.T - 2 * np.eye(600)
+    got = similarity.similar_users(spark.createDataFrame(stats, "owner_id long, tag string, count long")).collect()
+    assert len(got) == 3 * 600
+    assert all(abs(r.similarity - cosines[r.owner_id, r.other_id]) < 1e-9 for r in got)
+    assert all(r.similarity >= 0.9 * cosines[r.owner_id].max() - 1e-9 for r in got if r["rank"] == 1)
+    assert [r.other_id for r in sorted(got, key=lambda r: r["rank"]) if r.owner_id == 2] == [0, 4, 6]
