@@ -74,9 +74,11 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, out, ckpt = _paths(spark, "stream_dedup_posts")
     agg = consumers.earliest_post_per_id(data_dir_log_stream(spark, data_dir))
     run_to_end(consumers.running_aggregate(agg, out, ckpt))
-    schema = "id BIGINT, _first STRUCT<ts: TIMESTAMP, partition: INT, offset: BIGINT, value: STRING>"
+    schema = "id BIGINT, _first STRUCT<ts: TIMESTAMP, partition: INT, offset: BIGINT>"
     current = read_batches(spark, out, schema).groupBy("id").agg(F.min("_first").alias("_first"))
-    return current.select("id", "_first.partition", "_first.offset", "_first.ts", "_first.value")
+    kept = current.select("id", "_first.partition", "_first.offset", "_first.ts")
+    lines = tables.post_log(spark, data_dir).select("partition", "offset", "value")
+    return kept.join(lines, ["partition", "offset"]).select("id", "partition", "offset", "ts", "value")
 
 
 def windowed_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,10 +88,13 @@ def running_aggregate(aggregated: DataFrame, out: str, checkpoint: str, once: bo
 
 
 def earliest_post_per_id(log_stream: DataFrame) -> DataFrame:
-    """Streaming dedup state: per post id, the record with the smallest (ts, partition, offset)."""
-    p = parse_lines(log_stream, keep=("partition", "offset", "ts"), keep_value=True)
+    """Streaming dedup state: per post id, the smallest (ts, partition, offset) of its records.
+
+    The state holds log positions only; the lines stay in the log.
+    """
+    p = parse_lines(log_stream, keep=("partition", "offset", "ts"))
     p = p.where(F.col("is_post") & F.col("id").isNotNull())
-    best = F.min(F.struct("ts", "partition", "offset", "value"))
+    best = F.min(F.struct("ts", "partition", "offset"))
     return p.groupBy("id").agg(best.alias("_first"))
 
 
