@@ -1,10 +1,11 @@
 """Text quality by nearest-neighbour voting in a latent-semantic space.
 
-Terms are short runs of character kinds (lower case, capital, digit, bar, ...) and words that
-repeat one of the words just before. Singular value decomposition of labelled documents'
-weighted term counts gives a small latent space. The labelled vectors are broadcast, every
-document is compared with all of them by exact cosine products in blocks, and the nearest
-vote with their labels, weighted by similarity.
+Terms are the words themselves, hashed to a fixed number of terms, and the shape of the text:
+short runs of character kinds (lower case, capital, digit, bar, ...) and words that repeat one
+of the words just before. Words and shape weigh the same in every document. Singular value
+decomposition of labelled documents' weighted term counts gives a small latent space. The
+labelled vectors are broadcast, every document is compared with all of them by exact cosine
+products in blocks, and the nearest vote with their labels, weighted by similarity.
 """
 
 from __future__ import annotations
@@ -23,14 +24,19 @@ from tagpulse.llm import words as W
 TRAINING_DOCUMENTS = 6000
 DIMENSIONS = 64
 NEIGHBOURS = 15
-_DOCUMENTS_AT_ONCE = 512
+_DOCUMENTS_AT_ONCE = 256
 
 #: Kinds of characters; any other ASCII character is a kind of its own.
 _KINDS = [" \t\v\f\r", "\n", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".", ",", "!?", "|", "#$%&*+<=>@\\^_`~", "\"'()-/:;[]{}"]
 _RUN = 3
 _BACK = 4
 _N_KINDS = len(_KINDS) + 2
-TERMS = _N_KINDS**_RUN + _BACK
+_SHAPES = _N_KINDS**_RUN + _BACK
+#: Words are hashed to this many terms.
+WORD_TERMS = 4096
+TERMS = _SHAPES + WORD_TERMS
+#: ASCII characters that are no part of a word term.
+_SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 
 
 def _kind_table() -> np.ndarray:
@@ -41,7 +47,12 @@ def _kind_table() -> np.ndarray:
     return table
 
 
-def term_counts(piece: W.Piece, kinds: np.ndarray, is_word: np.ndarray) -> np.ndarray:
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The byte tables that :func:`term_counts` reads."""
+    return _kind_table(), W.word_table(W.WHITE_SPACE), W.word_table(_SEPARATORS)
+
+
+def term_counts(piece: W.Piece, kinds: np.ndarray, is_word: np.ndarray, is_term: np.ndarray) -> np.ndarray:
     """Counts of every term in every text of the piece."""
     n = len(piece)
     row = np.repeat(np.arange(n, dtype=np.int64), np.diff(piece.offsets))
@@ -54,7 +65,10 @@ def term_counts(piece: W.Piece, kinds: np.ndarray, is_word: np.ndarray) -> np.nd
     hashes = W.hash_words(piece, words)
     for back in range(1, _BACK + 1):
         again = (hashes[back:] == hashes[:-back]) & (words.row[back:] == words.row[:-back])
-        found.append(words.row[back:][again] * TERMS + TERMS - back)
+        found.append(words.row[back:][again] * TERMS + _SHAPES - back)
+    words = W.split_words(piece, is_term)
+    hashed = W.hash_words(piece, words, W.LOWER) % np.uint64(WORD_TERMS)
+    found.append(words.row * TERMS + _SHAPES + hashed.astype(np.int64))
     return np.bincount(np.concatenate(found), minlength=n * TERMS).reshape(n, TERMS)
 
 
@@ -87,10 +101,31 @@ class Model:
 def _weighted(counts: np.ndarray, weights: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     rows = np.log1p(counts, dtype=np.float32, out=out)
     rows *= weights
-    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    for part in (rows[:, :_SHAPES], rows[:, _SHAPES:]):
+        part /= np.maximum(np.sqrt(np.einsum("ij,ij->i", part, part)), 1e-9)[:, None]
     return rows
 
 
+def _leading_directions(matrix: np.ndarray, count: int) -> np.ndarray:
+    """The right singular vectors of the ``count`` largest singular values, as columns.
+
+    Subspace iteration: a block of directions is multiplied by the terms' products until the
+    sum of their squared singular values no longer grows.
+    """
+    wide = min(2 * count, *matrix.shape)
+    block = np.random.default_rng(23).standard_normal((matrix.shape[1], wide)).astype(np.float32)
+    before = 0.0
+    while True:
+        block, _ = np.linalg.qr(block)
+        image = matrix @ block
+        values, turn = np.linalg.eigh(image.T @ image)
+        values, turn = values[::-1], turn[:, ::-1]
+        # The sum only grows, up to that of the singular vectors.
+        if values[:count].sum() <= before * (1 + 1e-5):
+            return np.ascontiguousarray((block @ turn)[:, :count])
+        before, block = values[:count].sum(), matrix.T @ (image @ turn)
+
+
 def _blocks(texts: pa.Array) -> Iterator[W.Piece]:
     """Whole texts in blocks whose term counts stay small."""
     for piece in W.pieces(texts):
@@ -102,12 +137,12 @@ def _blocks(texts: pa.Array) -> Iterator[W.Piece]:
 
 def _counted(docs: DataFrame, carried: str, kind: str, finish) -> DataFrame:
     """Apply ``finish(carried column, counts)`` to blocks of whole texts."""
-    kinds, is_word = _kind_table(), W.word_table(W.WHITE_SPACE)
+    tables = _tables()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _blocks(batch.column(1)):
-                yield finish(batch.column(0).slice(part.first, len(part)), term_counts(part, kinds, is_word))
+                yield finish(batch.column(0).slice(part.first, len(part)), term_counts(part, *tables))
 
     return docs.select(F.col(carried), "text").mapInArrow(run, kind)
 
@@ -123,30 +158,27 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Model:
     sample = labelled.where("label is not null").join(F.broadcast(ids), "doc_id", "left_semi")
 
     def pack(labels: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        rows = [x.tobytes() for x in np.minimum(counts, 2**31 - 1).astype(np.int32)]
+        found = [np.flatnonzero(x) for x in counts]
+        rows = [np.stack([at, np.minimum(x[at], 2**31 - 1)]).astype(np.int32).tobytes() for at, x in zip(found, counts, strict=True)]
         return pa.RecordBatch.from_arrays([labels, pa.array(rows, pa.binary())], names=["label", "counts"])
 
-    # One small row at a time, so that the driver holds a single matrix.
-    matrix, labels, order = np.zeros((most, TERMS), np.float32), [], []
-    mark = np.random.default_rng(19).integers(1, 1 << 62, TERMS)
+    # Only terms that occur are sent, and the driver holds a single matrix.
     counted = _counted(sample.withColumn("label", F.col("label").cast("int")), "label", "label int, counts binary", pack)
-    for row in counted.toLocalIterator():
-        counts = np.frombuffer(row["counts"], dtype=np.int32)
-        if len(labels) == len(matrix):
-            matrix = np.concatenate([matrix, np.zeros_like(matrix)])
-        matrix[len(labels)] = counts
-        labels.append(row["label"])
-        order.append((int(counts @ mark), row["label"]))
-    if not labels:
-        return Model(np.ones(TERMS, np.float32), np.eye(TERMS, 1, dtype=np.float32), np.zeros((1, 1), np.float32), np.array([0.5], np.float32))
     # Rows arrive in any order; sorted, equal input gives an equal model.
-    matrix = matrix[sorted(range(len(order)), key=order.__getitem__)]
-    labels = np.array([y for _, y in sorted(order)], np.float32)
-    weights = np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
+    rows = sorted((bytes(row["counts"]), row["label"]) for row in counted.toLocalIterator())
+    if not rows:
+        return Model(np.ones(TERMS, np.float32), np.eye(TERMS, 1, dtype=np.float32), np.zeros((1, 1), np.float32), np.array([0.5], np.float32))
+    return fit([np.frombuffer(counts, dtype=np.int32).reshape(2, -1) for counts, _ in rows], np.array([y for _, y in rows], np.float32))
+
+
+def fit(texts: list[np.ndarray], labels: np.ndarray) -> Model:
+    """Fit the model on texts, each given by the terms it has and how often, and their labels."""
+    matrix = np.zeros((len(texts), TERMS), np.float32)
+    for row, (terms, counts) in zip(matrix, texts, strict=True):
+        row[terms] = counts
+    weights = np.log((1 + len(matrix)) / (1 + np.count_nonzero(matrix, axis=0))).astype(np.float32) + np.float32(0.1)
     matrix = _weighted(matrix, weights, out=matrix)
-    # The right singular vectors are the eigenvectors of the terms' products.
-    _, vectors = np.linalg.eigh(matrix.T @ matrix)
-    model = Model(weights, np.ascontiguousarray(vectors[:, ::-1][:, :DIMENSIONS]), np.zeros((0, 0), np.float32), labels)
+    model = Model(weights, _leading_directions(matrix, DIMENSIONS), np.zeros((0, 0), np.float32), labels)
     vectors = matrix @ model.directions
     model.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return model
@@ -169,12 +201,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 def keep_good(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    kinds, is_word, at = _kind_table(), W.word_table(W.WHITE_SPACE), docs.columns.index("text")
+    tables, at = _tables(), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _blocks(batch.column(at)):
-                good = Model(**shared.value).score(term_counts(part, kinds, is_word)) >= least
+                good = Model(**shared.value).score(term_counts(part, *tables)) >= least
                 yield batch.slice(part.first, len(part)).filter(pa.array(good))
 
     return docs.mapInArrow(run, docs.schema)

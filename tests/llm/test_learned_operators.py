@@ -29,6 +29,19 @@ def test_quality_votes_on_unseen_texts(spark):
     assert quality.keep_good(frame, model).count() == sum(y for *_, y in rows)
 
 
+def test_quality_tells_words_apart_in_texts_of_one_shape(spark):
+    # Made-up spam and plain prose whose words have the same lengths, in the same order.
+    spam, plain = "cheap pills bonus click prize offer".split(), "river stone cloud table north glass".split()
+    rng = random.Random(5)
+    rows = []
+    for i in range(0, 240, 2):
+        picked = [rng.randrange(6) for _ in range(50)]
+        rows += [(i + good, " ".join(words[at] for at in picked).capitalize() + ".", good) for good, words in enumerate((spam, plain))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = quality.score(frame.where("doc_id >= 160"), quality.train(frame.where("doc_id < 160"))).collect()
+    assert len(scored) == 80 and all((r.score >= 0.5) == bool(r.doc_id % 2) for r in scored)
+
+
 def test_toxicity_finds_the_window(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, rng.randint(10, 120), rng.choices(INSULTS, k=3) if i % 4 == 0 else ()), float(i % 4 == 0)) for i in range(400)]
