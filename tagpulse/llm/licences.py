@@ -3,7 +3,8 @@
 The automaton holds every word sequence of all licence templates. A document is streamed
 through it once, which gives at each word the longest sequence ending there that some
 template contains. Long matches are chained into spans that follow one template in order,
-and the covered share of the template decides whether the notice is present.
+and the covered share of the template decides whether the notice is present. Licences borrow
+each other's wording, so of spans over the same words only the one that covers most counts.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,19 +26,14 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Opening sentences of common licence notices.
-NOTICES = {
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation": "gpl",
-    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
-    "with the License": "apache",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-    "documentation files": "mit",
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-    "the following conditions are met": "bsd",
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
-}
+def _passages() -> dict[str, str]:
+    lines = resources.files("tagpulse.llm").joinpath("licence_texts.tsv").read_text("utf-8").splitlines()
+    return {text: label for label, text in (line.split("\t") for line in lines)}
+
+
+#: Notices and paragraphs of common licences. Wording that several licences share word for word
+#: has all their labels, as in ``gpl/agpl``, the likeliest first.
+NOTICES = _passages()
 
 #: Bytes that are no part of a word become spaces; A-Z become a-z. Non-ASCII bytes are kept.
 _FOLD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(128)).lower() + bytes(range(128, 256))
@@ -161,7 +158,7 @@ class Scanner:
                     later = [e for e in options if e > chain[2]]
                     if later:
                         end = min(later)
-                        chain[3] += min(length, end - chain[2])
+                        chain[3] += min(length, end - chain[2], start + length - chain[1])
                         chain[1], chain[2] = start + length, end
                         continue
                 if chain:
@@ -172,6 +169,25 @@ class Scanner:
         return spans
 
 
+def notice_labels(spans: list[tuple[int, int, str, int, float]], n_words: int, named: set[str]) -> set[str]:
+    """Labels of ``spans(start, end, label, covered words, share)`` without those that a better span explains.
+
+    A span counts unless more than half of its words lie in spans that cover more words
+    of their template, or as many of a shorter one. Of the labels of shared wording those count that are in ``named`` or that
+    another span gives, or else the first.
+    """
+    taken, found = bytearray(n_words), set()
+    for start, end, label, *_ in sorted(spans, key=lambda s: (-s[3], -s[4], s)):
+        if 2 * taken.count(1, start, end) <= end - start:
+            taken[start:end] = b"\1" * (end - start)
+            found.add(label)
+    sure = {label for label in found if "/" not in label}
+    for options in (label.split("/") for label in sorted(found - sure)):
+        if not (sure | named) & set(options):
+            sure.add(options[0])
+    return sure
+
+
 def scan_licences(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
@@ -185,7 +201,8 @@ def scan_licences(
     ``places`` lists every place of a phrase as ``(start, label)``, words counted from 0.
     ``spans`` lists the parts that follow a notice: ``(start, end, label, share)``, where
     ``share`` is the covered part of the notice. ``base_labels`` come from phrases, ``labels``
-    also from notices covered to at least ``min_share``; both are sorted and comma-joined.
+    also from notices covered to at least ``min_share`` (see :func:`notice_labels`); both are
+    sorted and comma-joined.
     ``score`` is 1 when a phrase occurs, else the largest share. Null and empty texts have
     no words, no labels and score 0.
     """
@@ -206,7 +223,8 @@ def scan_licences(
                 words = licence_words(text.as_py())
                 places, spans = scanner.scan(words)
                 base = {scanner.labels[t] for _, t in places}
-                more = {scanner.labels[t] for _, _, t, share in spans if share >= min_share}
+                whole = [(a, b, scanner.labels[t], round(x * scanner.sizes[t]), x) for a, b, t, x in spans if x >= min_share]
+                more = notice_labels(whole, len(words), base)
                 rows.append({
                     "doc_id": doc_id, "n_words": len(words),
                     "places": [{"start": s, "label": scanner.labels[t]} for s, t in places],

@@ -123,6 +123,32 @@ def test_licence_phrases_match_word_by_word(spark):
     assert [p.start for p in got[7].places] == [1]
 
 
+def test_licence_notices_get_their_own_label_only(spark):
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    rows = {
+        notice.format("General"): "gpl", notice.format("Lesser General"): "lgpl", notice.format("Affero General") + ", either version 3": "agpl",
+        "# The above copyright notice and this permission notice shall be\n# included in all copies or substantial portions of the Software.": "mit",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": "epl",
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "If you redistribute software, state the terms that you chose and keep the notice of whoever wrote it.": "",
+    }
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licences.scan_licences(frame).collect()}
+    assert got == dict(enumerate(rows.values()))
+
+
+def test_licence_wording_that_two_share_follows_the_rest_of_the_text():
+    shared, own = (0, 30, "gpl/agpl", 30, 1.0), (40, 70, "agpl", 30, 1.0)
+    assert licences.notice_labels([shared], 100, set()) == {"gpl"}
+    assert licences.notice_labels([shared, own], 100, set()) == {"agpl"}
+    assert licences.notice_labels([shared, (0, 30, "mit", 20, 0.7)], 100, {"agpl"}) == set()
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(["w"] * rng.randint(0, 90)), rng.choice(["a", "b", "b", "b", "é", None])) for i in range(600)]
