@@ -7,7 +7,8 @@ edit distance write mostly equal symbols at equal steps: edit distance becomes H
 distance. The fingerprint samples the written symbols at ``SLOTS`` shared random steps.
 
 Sampled symbols form bands. Fingerprints that agree in no band are not near; for the others
-all sampled symbols are compared.
+all sampled symbols are compared. :func:`near_copies` searches a whole corpus this way, with so
+many bands that near fingerprints must agree in one.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.llm.links import components
+from tagpulse.session import checkpoint_root
+
 SLOTS = 64
 BAND_SLOTS = 2
 #: Characters that a sampled symbol spans, so that common letters do not match by chance.
@@ -27,6 +31,10 @@ SYMBOL = 6
 #: Characters embedded together.
 BLOCK_CHARS = 1 << 23
 FEW_TEXTS = 48
+#: Equal samples of near fingerprints, 0.8 of all.
+NEAR_SLOTS = -(-SLOTS * 4 // 5)
+#: Fingerprints of one band that are compared in one go with as many others.
+BLOCK_PRINTS = 4096
 
 _PERIOD = 4096
 _CLASSES = 64
@@ -223,3 +231,87 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     kinds = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string"
     kinds += ", near_edited double, near_next double, matches_edited boolean, matches_next boolean"
     return _with_neighbours(keyed).mapInArrow(run, kinds)
+
+
+def _band_keys(column: str) -> Column:
+    """One key per band; with a band more than near fingerprints have unequal samples, one is equal."""
+    bands = SLOTS - NEAR_SLOTS + 1
+    cuts = [SLOTS * i // bands for i in range(bands + 1)]
+    return F.array(*[F.xxhash64(F.lit(i), F.substring(column, a + 1, b - a)) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))])
+
+
+def near_links(prints: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of near rows that join every row with all that it reaches over near rows."""
+    links, rest = [], np.arange(len(prints))
+    reached: list[int] = []
+    while len(rest):
+        if not reached:
+            reached, rest = [int(rest[0])], rest[1:]
+        at = reached.pop()
+        near = np.count_nonzero(prints[rest] == prints[at], axis=1) >= NEAR_SLOTS
+        found = rest[near].tolist()
+        links += [(at, other) for other in found]
+        reached += found
+        rest = rest[~near]
+    return links
+
+
+def linked_prints(distinct: DataFrame, block: int = BLOCK_PRINTS) -> DataFrame:
+    """Links ``(a, b)`` that join all near fingerprints, however many share a band.
+
+    ``distinct`` has one row per fingerprint, in the binary column ``print``. A band that more
+    than ``block`` fingerprints share is dealt into blocks, and every two blocks are compared.
+    """
+    keyed = distinct.select(F.xxhash64("print").alias("id"), F.explode(_band_keys("print")).alias("key"))
+    shared = keyed.groupBy("key").count().where("count > 1").select(F.bitwise_not("key").alias("shared"), "count").checkpoint()
+    # Joined on a new key, both sides are shuffled, which lets Spark split a hot band.
+    same_band = F.bitwise_not("key") == F.col("shared")
+    ids = keyed.join(shared, same_band, "left_semi").select(F.col("id").alias("_id")).distinct()
+    near = distinct.join(ids, F.xxhash64("print") == F.col("_id"), "left_semi").select("print", F.explode(_band_keys("print")).alias("key"))
+    blocks = F.ceil(F.col("count") / block).cast("int")
+    dealt = near.join(shared, same_band).select("print", "key", blocks.alias("blocks"), F.pmod(F.xxhash64(F.lit(block), "print"), blocks).cast("int").alias("own"))
+    dealt = dealt.select("print", "key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    groups = dealt.groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(F.collect_list("print").alias("prints"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = []
+            for row in batch.column(0):
+                prints = row.as_py()
+                rows = np.frombuffer(b"".join(prints), dtype=np.uint8).reshape(-1, SLOTS)
+                pairs += [(prints[a], prints[b]) for a, b in near_links(rows)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], names=["a", "b"])
+
+    return groups.where(F.size("prints") > 1).select("prints").mapInArrow(run, "a binary, b binary").distinct()
+
+
+def near_copies(docs: DataFrame, block: int = BLOCK_PRINTS) -> DataFrame:
+    """``(fingerprint, class_id)`` of all fingerprints that several documents have or are near to.
+
+    Fingerprints are near when at least 0.8 of their samples are equal. A class holds all that
+    are reachable over near fingerprints, wherever their documents stand; ``class_id`` is the
+    least ``doc_id`` among them. Null texts count as empty.
+    """
+    checkpoint_root(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        embedder = Embedder()
+        for batch in batches:
+            prints = embedder.fingerprints([t or "" for t in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in prints], pa.binary())], names=["doc_id", "print"])
+
+    marked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, print binary")
+    firsts = marked.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    roots = components(linked_prints(firsts.select("print"), block))
+    grouped = firsts.join(roots, F.col("print") == F.col("key"), "left").where("copies > 1 or root is not null")
+    grouped = grouped.select("print", "first", F.coalesce("root", "print").alias("root")).checkpoint()
+    least = grouped.groupBy("root").agg(F.min("first").alias("class_id")).select(F.hex("root").alias("_root"), "class_id")
+    # A new key here too: a class may be large.
+    return grouped.join(least, F.hex("root") == F.col("_root")).select(F.lower(F.hex("print")).alias("fingerprint"), "class_id")
+
+
+def with_classes(fingerprinted: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``class_id`` to rows with ``doc_id`` and ``fingerprint``; alone in its class, a row has its own id."""
+    classes = classes.select(F.col("fingerprint").alias("_fingerprint"), F.col("class_id").alias("_class"))
+    joined = fingerprinted.join(classes, F.col("fingerprint") == F.col("_fingerprint"), "left")
+    return joined.withColumn("class_id", F.coalesce("_class", "doc_id")).drop("_fingerprint", "_class")

@@ -57,8 +57,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its half-replaced text, and their likeness."""
-    return fingerprints.edited_fingerprints(_table(spark, data_dir, "documents"))
+    """Fingerprints of every document and of its half-replaced text, their likeness, and near copies."""
+    documents = _table(spark, data_dir, "documents")
+    return fingerprints.with_classes(fingerprints.edited_fingerprints(documents), fingerprints.near_copies(documents))
 
 
 def _held_out(parts: int, part: int) -> Column:

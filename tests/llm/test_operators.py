@@ -191,6 +191,22 @@ def test_fingerprints_follow_edit_distance():
     assert alike[0] > 0.5 and alike[1] < 0.2
 
 
+@pytest.mark.parametrize("block", [4096, 3])
+def test_near_copies_are_found_wherever_they_stand(spark, block):
+    long = [prose(20 + i, 700) for i in range(3)]
+    rows = [(i, prose(100 + i, 60)) for i in range(40)]
+    rows += [(100 + 7 * i, long[i % 3][: 300 * i] + "x" + long[i % 3][300 * i :]) for i in range(12)] + [(900, rows[5][1]), (901, None), (902, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    marks = dict(zip([i for i, _ in rows], fingerprints.Embedder().fingerprints([t or "" for _, t in rows]), strict=True))
+    expected = {i: i for i in marks}
+    for _ in range(5):
+        expected = {a: min(expected[b] for b in marks if (marks[a] == marks[b]).mean() >= 0.8) for a in marks}
+    prints = spark.createDataFrame([(i, x.tobytes().hex()) for i, x in marks.items()], "doc_id long, fingerprint string")
+    got = {r.doc_id: r.class_id for r in fingerprints.with_classes(prints, fingerprints.near_copies(frame, block)).collect()}
+    assert got == expected
+    assert got[900] == 5 and got[902] == 901 and got[121] == 100
+
+
 def test_edited_texts_use_the_next_document(docs):
     ordered = [(i, t or "") for i, t in sorted(texts())]
     got = {r.doc_id: r for r in fingerprints.edited_fingerprints(docs).collect()}
