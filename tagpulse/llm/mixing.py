@@ -27,20 +27,26 @@ def word_count(text: Column) -> Column:
 
 
 def knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many items of each size to take so that their sum comes nearest below ``budget``.
+    """How many items of each size to take so that their sum comes nearest to ``budget``.
 
     Bounded subset sum over bit sets: bit ``s`` of a row says that sum ``s`` can be reached
-    with the sizes so far. Counts are split into powers of two.
+    with the sizes so far. Counts are split into powers of two. Sums above twice the budget
+    are farther from it than taking nothing. Of two sums as near, the smaller one is taken.
     """
-    bundles, reachable, mask = [], [1], (1 << (budget + 1)) - 1
+    most = 2 * budget
+    bundles, reachable, mask = [], [1], (1 << (most + 1)) - 1
     for i, (size, count) in enumerate(zip(sizes.tolist(), counts.tolist(), strict=True)):
-        left, bundle = min(count, budget // size if size else 0), 1
+        left, bundle = min(count, most // size if size else 0), 1
         while left > 0:
             n = min(bundle, left)
             bundles.append((i, n, n * size))
             reachable.append(reachable[-1] | (reachable[-1] << (n * size)) & mask)
             left, bundle = left - n, bundle * 2
-    taken, total = np.zeros(len(sizes), dtype=np.int64), reachable[-1].bit_length() - 1
+    taken, total = np.zeros(len(sizes), dtype=np.int64), (reachable[-1] & (1 << (budget + 1)) - 1).bit_length() - 1
+    above = reachable[-1] >> budget
+    above = (above & -above).bit_length() - 1
+    if 0 < above < budget - total:
+        total = budget + above
     for at in range(len(bundles) - 1, -1, -1):
         if not reachable[at] >> total & 1:
             i, n, words = bundles[at]

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -167,6 +168,18 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert again == {i: r.taken for i, r in got.items()}
 
 
+def test_lengths_come_nearest_to_the_budget_from_either_side():
+    def words(sizes, counts, budget):
+        taken = mixing.fit_lengths(np.array(sizes), np.array(counts), budget)
+        assert (taken <= counts).all()
+        return int((taken * sizes).sum())
+
+    assert words([5000], [1], 4900) == 5000
+    assert words([5000], [1], 2500) == words([5000], [1], 2000) == 0
+    assert words([30, 70], [2, 1], 95) == 100
+    assert words([30, 70], [2, 1], 62) == 60
+
+
 def test_archives_survive_a_round_trip(spark, tmp_path):
     html = ["<p>ä\r\n\r\nWARC/1.1</p>", "", None, "x" * 500_000, "<p>ä\r\n\r\nWARC/1.1</p>", "one"]
     pages = spark.createDataFrame([(i, f"http://a/{i}" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
