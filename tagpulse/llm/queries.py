@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, fingerprints, languages, licences, mixing, quality, simhash, substrings, toxicity, warc
+from tagpulse.llm import decontamination, fingerprints, language_model, languages, licences, mixing, quality, simhash, substrings, toxicity, warc
 from tagpulse.session import work_dir
 
 
@@ -92,3 +92,10 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page, from its text, markup, address and host."""
     known = languages.train(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     return languages.identify(_table(spark, data_dir, "pages"), *known)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out."""
+    documents, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), _held_out(7, 2)
+    scored = language_model.score_texts(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
