@@ -25,8 +25,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """``(tag, component)``: component is the least tag of the connected component.
 
     Min-label propagation: each round every tag takes the least label among itself and
-    its neighbours. Rounds stop when no label changes; the number of rounds is bounded
-    by the graph's diameter.
+    its neighbours. Rounds stop when no label changes; their number is bounded
+    by the graph's diameter, and more than ``max_rounds`` is an error.
     """
     links = _undirected(edges).persist()
     labels = vertices.select("tag", F.col("tag").alias("component"))
@@ -55,6 +55,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = updated.select("tag", "component")
         if not changed:
             break
+    else:
+        raise RuntimeError(f"tags still change their component after {max_rounds} rounds")
     links.unpersist()
     return labels
 
@@ -70,7 +72,7 @@ def pagerank(
 
     ``edges`` holds ``(tag_a, tag_b, weight)``. A tag passes its rank to neighbours in
     proportion to edge weight; tags without edges spread theirs evenly over all tags.
-    Rounds stop when no rank moves by more than ``tolerance``.
+    Rounds stop when no rank moves by more than ``tolerance``; more than ``max_rounds`` is an error.
     """
     n = vertices.count()
     if n == 0:
@@ -126,5 +128,7 @@ def pagerank(
         ranks = updated.select("tag", "_linked", "rank")
         if moved is None or moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"a rank still moves by {moved} after {max_rounds} rounds")
     shares.unpersist()
     return ranks.select("tag", "rank")

@@ -91,6 +91,13 @@ def current_attributes(parsed: DataFrame, attributes: list[str]) -> DataFrame:
     )
 
 
+#: The stored table of current posts: their columns and what the next merge compares.
+MERGED_POST_SCHEMA = (
+    "id BIGINT, post_type STRING, parent_id BIGINT, score BIGINT, owner_id BIGINT, tags ARRAY<STRING>, "
+    "batch_id BIGINT, value STRING, LastActivityDate STRING"
+)
+
+
 def merge_current_posts(current: DataFrame, parsed_batch: DataFrame) -> DataFrame:
     """Upsert one load batch into a current-posts table, keeping the newer version per id.
 

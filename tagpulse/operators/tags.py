@@ -114,16 +114,20 @@ def synonym_candidates(pairs: DataFrame, per_tag: DataFrame, min_support: int =
     )
 
 
+def utc_month(created: str) -> Column:
+    """The first day of a timestamp's month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(created) / 86_400_000_000).cast("int")), "month")
+
+
 def monthly_tag_counts(dated_tag_rows: DataFrame) -> DataFrame:
     """Tag uses per calendar month: ``month`` (first day), ``tag``, ``count``.
 
     ``dated_tag_rows`` holds ``created`` (timestamp) and ``tag``; undated rows are left out.
     Months are those of UTC, whatever the session's time zone.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("created") / 86_400_000_000).cast("int"))
     return (
         dated_tag_rows.where(F.col("created").isNotNull())
-        .withColumn("month", F.trunc(day, "month"))
+        .withColumn("month", utc_month("created"))
         .groupBy("month", "tag")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators.posts import POST_COLUMNS, parse_lines
 from tagpulse.sources import tables
-from tagpulse.sources.master import MasterArchive
-from tagpulse.sources.snapshots import list_dirs, path_exists
+from tagpulse.sources.master import BULK_BATCH, MasterArchive
+from tagpulse.sources.snapshots import path_exists
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -33,9 +33,20 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
     """
     if path_exists(spark, tables.table_path(path, "post_lines")):
         return tables.post_lines(spark, path)
-    if any(name == "bulk" or name.startswith("batch_id=") for name in list_dirs(spark, path)):
+    if _is_archive(spark, path):
         return MasterArchive(spark, path).read()
-    return spark.read.text(path).select("value", F.lit(-1).cast("bigint").alias("batch_id"))
+    return spark.read.text(path).select("value", F.lit(BULK_BATCH).cast("bigint").alias("batch_id"))
+
+
+def _is_archive(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path.rstrip('/')}/_commits")
+
+
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The largest batch id of the master dataset at ``path`` (see :func:`read_master`)."""
+    if path_exists(spark, tables.table_path(path, "post_lines")):
+        return tables.post_lines(spark, path).agg(F.max("batch_id")).first()[0]
+    return MasterArchive(spark, path).last() if _is_archive(spark, path) else BULK_BATCH
 
 
 def master_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.text import post_time
 from tagpulse.functions.text import parse_long_sql, words_sql
-from tagpulse.operators import graph, posts, quality, similarity, tags, users
+from tagpulse.operators import graph, posts, quality, routing, similarity, tags, trends, users
 from tagpulse.plans import views
 from tagpulse.plans.common import (
+    last_batch,
     log_posts,
     log_records,
     master_lines,
     master_posts,
     parsed_master,
+    read_master,
 )
+from tagpulse.session import checkpoint_root
 from tagpulse.sources import tables
 
 # Width of one live micro-batch, in seconds.
@@ -38,9 +41,19 @@ def conflicting_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_post_versions(master_posts(spark, data_dir, keep_value=True))
 
 
-def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every post id."""
-    return quality.current_posts(master_posts(spark, data_dir, ["LastActivityDate"], keep_value=True))
+def current_posts(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """The newest version of every post id, kept as a table that load batches are merged into.
+
+    A later run on the store at ``store_path`` parses only the batches that have come since.
+    """
+    store, newest = views.new_store(spark, "current_posts", store_path), last_batch(spark, data_dir)
+    merged_up_to, name = store.cutoff("current_posts"), "current_posts"
+    if newest is not None and (merged_up_to is None or newest > merged_up_to):
+        lines = master_lines(spark, data_dir).where(F.col("batch_id") <= newest)
+        lines = lines if merged_up_to is None else lines.where(F.col("batch_id") > merged_up_to)
+        fresh = posts.parse_lines(lines, ["LastActivityDate"], keep_value=True).where("is_post")
+        store.publish({name: quality.merge_current_posts(store.read(name, quality.MERGED_POST_SCHEMA), fresh)}, newest)
+    return store.read(name, quality.MERGED_POST_SCHEMA).select(*quality.CURRENT_POST_COLUMNS)
 
 
 def post_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +71,17 @@ def archive_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.archive_batch_summary(parsed_master(spark, data_dir))
 
 
-def tag_count_deltas_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag counts per load batch, written as one delta table partitioned by batch.
+def tag_count_deltas_by_batch(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Tag counts per load batch, written as one table of increments partitioned by batch.
 
-    Each batch's counts land in their own ``batch_id=`` folder; the write replaces only
-    the folders of the batches it holds (dynamic partition overwrite).
+    The counts of every batch in the input replace those that the store at ``store_path`` has
+    of it, also where the batch no longer uses any tag.
     """
     p = views.narrow_posts(master_posts(spark, data_dir))
     deltas = tags.count_tags(tags.question_tag_rows(p), "batch_id")
-    store = views.new_store(spark, "tag_count_deltas_by_batch")
-    store.write_deltas(views.TAG_COUNTS, deltas)
+    store = views.new_store(spark, "tag_count_deltas_by_batch", store_path)
+    batches = [r[0] for r in read_master(spark, data_dir).select("batch_id").distinct().collect()]
+    store.write_deltas(views.TAG_COUNTS, deltas, batches)
     return store.deltas(views.TAG_COUNTS, tables.TAG_COUNT_SCHEMA).select("batch_id", "tag", "count")
 
 
@@ -205,6 +219,35 @@ def _dated_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("tag", post_time("CreationDate").alias("created"))
 
 
+def _dated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts with a valid creation time ``created``."""
+    current = _current_with(spark, data_dir, ["CreationDate"]).withColumn("created", post_time("CreationDate"))
+    return current.where(F.col("created").isNotNull())
+
+
+def question_wait_curves(spark: SparkSession, data_dir: str, days: tuple[int, ...] = (1, 7, 30, 90, 365)) -> DataFrame:
+    """Per tag, the share of questions that still wait for a first answer after some days."""
+    checkpoint_root(spark)
+    current = _dated_posts(spark, data_dir).select("id", "post_type", "parent_id", "tags", F.unix_micros("created").alias("at")).checkpoint()
+    latest = current.agg(F.max("at")).first()[0]
+    answers = current.where(F.col("post_type") == posts.ANSWER).groupBy(F.col("parent_id").alias("id")).agg(F.min("at").alias("answer"))
+    asked = current.where((F.col("post_type") == posts.QUESTION) & (F.size("tags") > 0)).join(answers, "id", "left")
+    waited = F.greatest(F.coalesce("answer", F.lit(latest)) - F.col("at"), F.lit(0))
+    return trends.wait_curves(asked.select("tags", waited.alias("waited"), F.col("answer").isNotNull().alias("answered")), days)
+
+
+def tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a tag was used about three times as much as usual, or more."""
+    checkpoint_root(spark)
+    asked = _dated_posts(spark, data_dir).where((F.col("post_type") == posts.QUESTION) & (F.size("tags") > 0))
+    return trends.tag_bursts(asked.select(tags.utc_month("created").alias("month"), "tags").checkpoint())
+
+
+def expert_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small panel of users who between them have answered in every tag."""
+    return routing.cover_tags(views.user_tag_stats(spark, data_dir))
+
+
 def monthly_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag uses per calendar month of question creation."""
     return tags.monthly_tag_counts(_dated_tag_rows(spark, data_dir))

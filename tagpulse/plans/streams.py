@@ -15,11 +15,12 @@ from tagpulse.operators import posts, sessions, sketches, tags
 from tagpulse.plans import views
 from tagpulse.session import work_dir
 from tagpulse.sources import tables
+from tagpulse.sources.batches import BatchTable
 from tagpulse.sources.master import MasterArchive
 from tagpulse.sources.snapshots import ViewStore
 from tagpulse.sources.stream import data_dir_log_stream
-from tagpulse.streaming import consumers, live
-from tagpulse.streaming.runner import complete_batches, latest_per_key, read_batches, run_to_end, start
+from tagpulse.streaming import consumers, cycle, live, routing
+from tagpulse.streaming.runner import latest_per_key, read_batches, run_to_end, start
 
 LOG_RECORD_SCHEMA = "partition INT, offset BIGINT, ts TIMESTAMP, value STRING"
 
@@ -127,31 +128,26 @@ def approx_heavy_hitter_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     1000 tags, stored per batch so a re-run batch recomputes from its predecessor.
     """
     _, out, ckpt = _paths(spark, "approx_heavy_hitter_tags")
-    summary_schema = "tag STRING, count BIGINT"
+    summaries = BatchTable(spark, out, "tag STRING, count BIGINT")
+    is_total = F.col("tag").isNull()
 
-    def previous(batch_id: int) -> tuple[DataFrame, int]:
-        if batch_id == 0:
-            return spark.createDataFrame([], summary_schema), 0
-        prior = spark.read.schema(summary_schema).parquet(f"{out}/summary/batch_id={batch_id - 1}")
-        total = spark.read.schema("total BIGINT").parquet(f"{out}/total/batch_id={batch_id - 1}").first()[0]
-        return prior, total
+    def summary(batch_id: int) -> tuple[DataFrame, int]:
+        """The summary after a batch and its total of tag uses, kept as the row without a tag."""
+        rows = summaries.read(above=batch_id - 1, up_to=batch_id).drop("batch_id")
+        return rows.where(~is_total), rows.where(is_total).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counts = live.batch_tag_count_delta(batch).persist()
-        prior, total = previous(batch_id)
+        prior, total = summary(batch_id - 1)
         total += counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-        sketches.merge_heavy_hitters(prior, counts).write.mode("overwrite").parquet(f"{out}/summary/batch_id={batch_id}")
-        spark.createDataFrame([(total,)], "total BIGINT").write.mode("overwrite").parquet(f"{out}/total/batch_id={batch_id}")
+        merged = sketches.merge_heavy_hitters(prior, counts).unionByName(spark.createDataFrame([(None, total)], "tag STRING, count BIGINT"))
+        summaries.replace(merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), [batch_id])
         counts.unpersist()
 
     run_to_end(start(data_dir_log_stream(spark, data_dir), on_batch, ckpt))
-    batches = complete_batches(spark, f"{out}/summary")
-    if not batches:
-        return spark.createDataFrame([], "tag STRING, count_estimate BIGINT")
-    last = batches[-1]
-    total = spark.read.schema("total BIGINT").parquet(f"{out}/total/batch_id={last}").first()[0]
-    summary = spark.read.schema(summary_schema).parquet(f"{out}/summary/batch_id={last}")
-    return summary.where(F.col("count") >= F.lit(total) * 0.0075).select("tag", F.col("count").alias("count_estimate"))
+    last = summaries.last()
+    counts, total = summary(-1 if last is None else last)
+    return counts.where(F.col("count") >= F.lit(total) * 0.0075).select("tag", F.col("count").alias("count_estimate"))
 
 
 # Live views ------------------------------------------------------------------------------
@@ -178,6 +174,24 @@ def live_user_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.live_user_top_tags_view(store)
 
 
+def route_new_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three users for every question on the stream, by their stored top tags."""
+    root, out, ckpt = _paths(spark, "route_new_questions")
+    store = ViewStore(spark, f"{root}/store")
+    live.publish_stores(spark, store, data_dir, (live.USER_TOP_TAGS,))
+    run_to_end(routing.start_routing(data_dir_log_stream(spark, data_dir), store, out, ckpt))
+    return routing.routed(spark, out)
+
+
+def scheduled_refresh_cycle(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Per refresh period of the stream, what the live views could not count in it."""
+    root, out, ckpt = _paths(spark, "scheduled_refresh_cycle")
+    master, store = MasterArchive(spark, f"{root}/master"), ViewStore(spark, f"{root}/store")
+    master.append(tables.post_lines(spark, data_dir).select("value"))
+    run_to_end(cycle.start_refresh_cycle(data_dir_log_stream(spark, data_dir), master, store, out, ckpt, hours))
+    return cycle.cycle_report(BatchTable(spark, out, cycle.REPORT_SCHEMA))
+
+
 # Summaries of the master dataset ---------------------------------------------------------
 
 
@@ -229,6 +243,8 @@ __all__ = [
     "live_tag_counts",
     "live_user_top_tags",
     "replay_post_log",
+    "route_new_questions",
+    "scheduled_refresh_cycle",
     "stream_dedup_posts",
     "stream_hot_tags",
     "stream_malformed_quarantine",

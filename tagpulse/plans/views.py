@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import increments, posts, tags, users
-from tagpulse.plans.common import master_lines, master_posts, parsed_master, read_master, spread
+from tagpulse.plans.common import last_batch, master_lines, master_posts, parsed_master, spread
 from tagpulse.session import checkpoint_root, work_dir
 from tagpulse.sources import tables
 from tagpulse.sources.master import MasterArchive
@@ -70,11 +70,6 @@ def new_store(spark: SparkSession, job: str, path: str | None = None) -> ViewSto
     return ViewStore(spark, path or work_dir(spark, job))
 
 
-def last_batch(spark: SparkSession, data_dir: str) -> int | None:
-    """The largest batch id that the master dataset holds now."""
-    return read_master(spark, data_dir).agg(F.max("batch_id")).first()[0]
-
-
 def up_to(p: DataFrame, cutoff: int | None) -> DataFrame:
     """Rows of the batches up to ``cutoff``; all rows when it is unknown."""
     return p if cutoff is None else p.where(F.col("batch_id") <= cutoff)
@@ -166,7 +161,7 @@ def batch_user_top_tags(spark: SparkSession, data_dir: str, store_path: str | No
     return store.read(USER_TOP_TAGS, tables.USER_TOP_TAGS_SCHEMA)
 
 
-def refresh(spark: SparkSession, data_dir: str, store: ViewStore) -> str:
+def refresh(spark: SparkSession, data_dir: str, store: ViewStore) -> int:
     """Rebuild all three views from one parse and publish them as one snapshot.
 
     The cut-off is fixed first, as the largest batch id present, and only lines up to it
@@ -176,16 +171,14 @@ def refresh(spark: SparkSession, data_dir: str, store: ViewStore) -> str:
     return store.publish(all_views(up_to(parse_once(spark, data_dir), cutoff)), cutoff)
 
 
-def refresh_archive(spark: SparkSession, master: MasterArchive, store: ViewStore) -> str:
+def refresh_archive(spark: SparkSession, master: MasterArchive, store: ViewStore) -> int:
     """Rebuild all three views from a master archive up to its latest complete batch.
 
     The cut-off is fixed first and only batches up to it are read, so batches archived
     while the refresh runs stay above the cut-off and their deltas keep applying.
     """
-    lines = master.read()
-    cutoff = lines.agg(F.max("batch_id")).first()[0]
-    if cutoff is not None:
-        lines = lines.where(F.col("batch_id") <= cutoff)
+    version = master.log.version()
+    cutoff, lines = master.last(version), master.read(version=version)
     checkpoint_root(spark)
     p = narrow_posts(posts.parse_posts(spread(lines))).checkpoint(eager=True)
     return store.publish(all_views(p), cutoff)
@@ -195,7 +188,7 @@ def refresh_views(spark: SparkSession, data_dir: str, store_path: str | None = N
     """Run a refresh and report each published table: ``view, rows, cutoff_batch_id``."""
     store = new_store(spark, "refresh_views", store_path)
     version = refresh(spark, data_dir, store)
-    cutoff = store.cutoff(version)
+    cutoff = store.cutoff(TAG_COUNTS, version)
     schemas = {
         TAG_COUNTS: tables.TAG_COUNT_SCHEMA,
         USER_TOP_TAGS: tables.USER_TOP_TAGS_SCHEMA,
@@ -221,18 +214,25 @@ def user_top_tags_delta(p: DataFrame, lookup: DataFrame, above: int) -> DataFram
     return users.top_user_tags(users.user_tag_stats(recent, lookup))
 
 
-def increment_tag_counts(spark: SparkSession, data_dir: str, cutoff: int = STORE_CUTOFF) -> DataFrame:
+def increment_tag_counts(
+    spark: SparkSession, data_dir: str, cutoff: int = STORE_CUTOFF, store_path: str | None = None
+) -> DataFrame:
     """Bring the stored tag counts up to date with the load batches above ``cutoff``.
 
-    Each batch's delta is stored under its batch id, so recording a batch twice replaces
-    it; the view is the stored counts plus the sum of the recorded deltas.
+    The store at ``store_path`` starts from the folder's stored counts and notes which batches
+    it has applied, so a later run on it only reads batches that have come since.
     """
-    store = new_store(spark, "increment_tag_counts")
-    p = narrow_posts(master_posts(spark, data_dir))
-    per_batch = tags.count_tags(tags.question_tag_rows(p.where(F.col("batch_id") > cutoff)), "batch_id")
-    store.write_deltas(TAG_COUNTS, per_batch)
-    recorded = store.deltas(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, above=cutoff)
-    return increments.apply_tag_count_delta(tables.tag_count_store(spark, data_dir), recorded)
+    store = new_store(spark, "increment_tag_counts", store_path)
+    if store.cutoff(TAG_COUNTS) is None:
+        store.publish({TAG_COUNTS: tables.tag_count_store(spark, data_dir)}, cutoff)
+    applied, newest = store.increments(TAG_COUNTS).last(), last_batch(spark, data_dir)
+    start = max(store.cutoff(TAG_COUNTS), -1 if applied is None else applied)
+    if newest is not None and newest > start:
+        recent = F.col("batch_id").between(start + 1, newest)
+        p = posts.parse_posts(master_lines(spark, data_dir).where(recent))
+        store.write_deltas(TAG_COUNTS, tags.count_tags(tags.question_tag_rows(p), "batch_id"), [newest])
+    counts, recorded = store.read(TAG_COUNTS, tables.TAG_COUNT_SCHEMA), store.deltas(TAG_COUNTS, tables.TAG_COUNT_SCHEMA)
+    return increments.apply_tag_count_delta(counts, recorded)
 
 
 def increment_user_top_tags(spark: SparkSession, data_dir: str, cutoff: int = STORE_CUTOFF) -> DataFrame:

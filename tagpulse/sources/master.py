@@ -1,85 +1,33 @@
-"""The master dataset as an append-only folder of load batches.
-
-Layout: ``<root>/batch_id=<n>/`` holds the raw lines (``value``) of one archive batch
-from the post stream, and ``<root>/bulk/load=<id>/`` one bulk dump, read as batch -1.
-Existing batches are never rewritten, except that re-running the same archive batch
-replaces its own folder, which keeps a restarted stream exactly-once.
-Readers only take batches whose write completed (``_SUCCESS``).
-"""
+"""The master dataset: every raw post line ever loaded or streamed, by load batch."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.sources.snapshots import list_dirs, path_exists
+from tagpulse.sources.batches import BatchTable
 
 BULK_BATCH = -1
 
 
-class MasterArchive:
-    """Append-only raw post lines, grouped by load batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def batch_dir(self, batch_id: int) -> str:
-        return f"{self.root}/batch_id={batch_id}"
-
-    def append_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Store the lines of one archive batch; a re-run of the batch replaces itself."""
-        lines.select("value").write.mode("overwrite").parquet(self.batch_dir(batch_id))
-
-    def next_batch(self) -> int:
-        """The id after the largest batch that the archive holds."""
-        taken = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.root) if d.startswith("batch_id=")]
-        return max(taken, default=-1) + 1
+class MasterArchive(BatchTable):
+    """Append-only raw post lines: ``value``, ``batch_id`` (-1 for bulk loads).
 
-    def stream_start(self, checkpoint: str) -> int:
-        """First batch id of the stream with this checkpoint: the next free one at its first start.
+    Streams append batches with :meth:`append`; lines that are there are never changed.
+    :meth:`compact` merges the many small batches of a stream into few large files.
+    """
 
-        The id is stored in the checkpoint's folder, so a restarted stream replaces only what it wrote
-        itself, and a new stream never touches earlier batches.
-        """
-        path = f"{checkpoint.rstrip('/')}/first_archive_batch"
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
-            return int(self.spark.read.schema("first BIGINT").parquet(path).first()[0])
-        first = self.next_batch()
-        self.spark.createDataFrame([(first,)], "first BIGINT").coalesce(1).write.mode("overwrite").parquet(path)
-        return first
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "value STRING", name="master")
 
-    def load_dump(self, path: str) -> str:
+    def load_dump(self, path: str) -> None:
         """Append a text dump (plain, gzip or bzip2; one line per post) as bulk batch -1.
 
         Lines are kept exactly as read; the line ending, including a carriage return
-        before the newline, is not part of the line. Each load gets its own folder, so
-        existing lines are never touched. Returns the folder written.
+        before the newline, is not part of the line.
         """
-        target = f"{self.root}/bulk/load={uuid.uuid4().hex}"
-        self.spark.read.text(path).write.mode("errorifexists").parquet(target)
-        return target
-
-    def _complete(self, parent: str, prefix: str) -> list[str]:
-        return [
-            f"{parent}/{d}"
-            for d in list_dirs(self.spark, parent)
-            if d.startswith(prefix) and path_exists(self.spark, f"{parent}/{d}/_SUCCESS")
-        ]
+        self.load(self.spark.read.text(path).select("value", F.lit(BULK_BATCH).cast("bigint").alias("batch_id")))
 
-    def read(self) -> DataFrame:
-        """All complete lines: ``value``, ``batch_id`` (-1 for bulk loads)."""
-        out = self.spark.createDataFrame([], "value STRING, batch_id BIGINT")
-        archived = self._complete(self.root, "batch_id=")
-        if archived:
-            out = out.unionByName(
-                self.spark.read.schema("value STRING, batch_id BIGINT").option("basePath", self.root).parquet(*archived)
-            )
-        bulk = self._complete(f"{self.root}/bulk", "load=")
-        if bulk:
-            out = out.unionByName(
-                self.spark.read.schema("value STRING").parquet(*bulk).withColumn("batch_id", F.lit(BULK_BATCH).cast("bigint"))
-            )
-        return out
+    def load_batches(self, lines: DataFrame) -> None:
+        """Append lines that have a ``batch_id`` already, such as those of another archive."""
+        self.load(lines.select("value", "batch_id"))

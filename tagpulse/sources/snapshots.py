@@ -1,151 +1,96 @@
-"""A store of published view snapshots and per-batch deltas, on plain Parquet folders.
+"""A store of published views and of the increments that apply on top of them.
 
-Layout under the store root::
-
-    snapshots/<version>/<view>/      one folder per published table
-    snapshots/<version>/_cutoff/     one row: the highest master batch id the snapshot read;
-                                     written last, so its presence marks a complete snapshot
-    deltas/<view>/batch_id=<n>/      the delta of one load or micro-batch
-
-Readers take the newest complete snapshot, so they see the previous or the new one and
-never a mix. Rewriting a delta replaces that batch's folder, so applying a batch again
-changes nothing. Folders are never modified in place; a refresh adds a new version.
+Every view is a Parquet folder with a cut-off, the highest master batch that it covers.
+Increments belong to batches too: those above a view's cut-off apply to it. One commit log
+lists views and increments, so that a refresh puts new views in place and takes off the
+increments they cover in one step. Readers that name a version see the store as it was then.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-CUTOFF = "_cutoff"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from tagpulse.sources.batches import BatchTable
+from tagpulse.sources.commits import CommitLog, State, hadoop_fs
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Add a ``_SUCCESS`` marker to ``folder`` if it has none."""
-    fs, p = _fs(spark, f"{folder}/_SUCCESS")
-    if not fs.exists(p):
-        fs.create(p).close()
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
 class ViewStore:
-    """Published snapshots of the serving tables plus their pending deltas."""
+    """Published views plus their pending increments."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = CommitLog(spark, self.root)
 
-    # Snapshots -----------------------------------------------------------------------
-
-    def _snapshot_dir(self, version: str) -> str:
-        return f"{self.root}/snapshots/{version}"
+    # Views ---------------------------------------------------------------------------
 
-    def publish(self, views: dict[str, DataFrame], cutoff_batch_id: int | None) -> str:
-        """Write every view, then the cut-off row; returns the new version name."""
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        base = self._snapshot_dir(version)
+    def publish(self, views: dict[str, DataFrame], cutoff_batch_id: int | None) -> int:
+        """Write every view, then put all of them in place at once; returns the store's new version."""
+        folder = f"snapshots/{uuid.uuid4().hex}"
         for name, df in views.items():
-            df.write.mode("errorifexists").parquet(f"{base}/{name}")
-        cutoff = self.spark.createDataFrame([(cutoff_batch_id,)], "cutoff_batch_id BIGINT")
-        cutoff.coalesce(1).write.mode("errorifexists").parquet(f"{base}/{CUTOFF}")
-        return version
-
-    def versions(self) -> list[str]:
-        """Complete snapshot versions, oldest first."""
-        return [
-            v
-            for v in list_dirs(self.spark, f"{self.root}/snapshots")
-            if path_exists(self.spark, f"{self._snapshot_dir(v)}/{CUTOFF}/_SUCCESS")
-        ]
-
-    def latest(self, view: str | None = None) -> str | None:
-        """The newest complete snapshot, or the newest that holds ``view``: jobs may publish one view."""
-        for version in reversed(self.versions()):
-            if view is None or path_exists(self.spark, f"{self._snapshot_dir(version)}/{view}/_SUCCESS"):
-                return version
-        return None
-
-    def read(self, name: str, schema: str, version: str | None = None) -> DataFrame:
-        """A view of a snapshot (the newest by default); empty before the first publish."""
-        version = version or self.latest(name)
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self._snapshot_dir(version)}/{name}")
-
-    def cutoff(self, version: str | None = None) -> int | None:
-        """The highest master batch id folded into a snapshot; None before the first publish."""
-        version = version or self.latest()
-        if version is None:
-            return None
-        row = self.spark.read.parquet(f"{self._snapshot_dir(version)}/{CUTOFF}").first()
-        return None if row is None else row[0]
-
-    # Deltas --------------------------------------------------------------------------
-
-    def delta_dir(self, view: str, batch_id: int) -> str:
-        return f"{self.root}/deltas/{view}/batch_id={batch_id}"
-
-    def write_delta(self, view: str, batch_id: int, delta: DataFrame) -> None:
-        """Store the delta of one batch, replacing any earlier write of the same batch."""
-        delta.write.mode("overwrite").parquet(self.delta_dir(view, batch_id))
-
-    def write_deltas(self, view: str, deltas: DataFrame) -> list[int]:
-        """Store the deltas of several batches at once (``deltas`` has a ``batch_id`` column).
-
-        Only the batches present are replaced (dynamic partition overwrite), and each gets
-        its completion marker after the whole write succeeded. Returns the batch ids.
-        """
-        root = f"{self.root}/deltas/{view}"
-        deltas = deltas.persist()
-        written = sorted(r[0] for r in deltas.select("batch_id").distinct().collect())
-        (
-            deltas.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(root)
-        )
-        deltas.unpersist()
-        for batch_id in written:
-            mark_complete(self.spark, self.delta_dir(view, batch_id))
-        return written
-
-    def deltas(self, view: str, schema: str, above: int | None = None) -> DataFrame:
-        """All complete deltas of ``view`` with ``batch_id`` above ``above``, tagged by batch.
-
-        Only folders above ``above`` are looked into, so deltas that a refresh has folded into
-        a snapshot cost later readers nothing.
+            df.write.parquet(f"{self.root}/{folder}/{name}")
+
+        def change(now: State) -> State:
+            entries = {f"view/{name}": {"folder": f"{folder}/{name}", "cutoff": cutoff_batch_id} for name in views}
+            for name in views if cutoff_batch_id is not None else ():
+                entries |= self.increments(name).retired(now, cutoff_batch_id)
+            return entries
+
+        return self.log.commit(change)
+
+    def read(self, name: str, schema: str, version: int | None = None) -> DataFrame:
+        """A view as last published up to ``version``; empty before that."""
+        view = self.log.state(version).get(f"view/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{view['folder']}") if view else self.spark.createDataFrame([], schema)
+
+    def cutoff(self, name: str | None = None, version: int | None = None) -> int | None:
+        """The highest master batch that a view covers, or that any view does; None if unknown."""
+        views = {k: v["cutoff"] for k, v in self.log.state(version).items() if k.startswith("view/")}
+        return views.get(f"view/{name}") if name else max((c for c in views.values() if c is not None), default=None)
+
+    # Increments ----------------------------------------------------------------------
+
+    def increments(self, view: str, schema: str = "") -> BatchTable:
+        """The increments of a view, one batch each."""
+        return BatchTable(self.spark, f"{self.root}/deltas/{view}", schema, self.log, f"deltas/{view}")
+
+    def write_deltas(self, view: str, deltas: DataFrame, batches: tuple[int, ...] | list[int] = ()) -> None:
+        """Store increments (``deltas`` has a ``batch_id``), replacing those of the same batches.
+
+        ``batches`` names batches that count as written even if ``deltas`` has no row of them.
         """
-        root = f"{self.root}/deltas/{view}"
-        ids = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, root) if d.startswith("batch_id=")]
-        ids = [i for i in ids if above is None or i > above]
-        ids = [i for i in ids if path_exists(self.spark, f"{self.delta_dir(view, i)}/_SUCCESS")]
-        empty = self.spark.createDataFrame([], f"{schema}, batch_id BIGINT")
-        if not ids:
-            return empty
-        paths = [self.delta_dir(view, i) for i in ids]
-        return self.spark.read.schema(f"{schema}, batch_id BIGINT").option("basePath", root).parquet(*paths)
+        self.increments(view).replace(deltas, batches)
+
+    def write_batch(self, batch_id: int, deltas: dict[str, DataFrame]) -> None:
+        """Store one batch's increments of several views in one step, replacing earlier ones."""
+        changes = [self.increments(view).replacement(rows, [batch_id]) for view, rows in deltas.items()]
+        self.log.commit(lambda now: {k: v for change in changes for k, v in change(now).items()})
+
+    def deltas(self, view: str, schema: str, version: int | None = None) -> DataFrame:
+        """The increments that apply on top of a view, with their ``batch_id``."""
+        return self.increments(view, schema).read(above=self.cutoff(view, version), version=version)
+
+    def claim_batch(self, stream: str, micro_batch: int) -> int:
+        """A batch id above all cut-offs for a stream's micro-batch; the same one when asked again."""
+        mark, following = f"stream/{stream}", "next"
+
+        def claim(now: State) -> State | None:
+            cutoffs = [v["cutoff"] for k, v in now.items() if k.startswith("view/") and v["cutoff"] is not None]
+            batch = max([now.get(following, 0), *[c + 1 for c in cutoffs]])
+            known = mark in now and now[mark][0] >= micro_batch
+            return None if known else {mark: [micro_batch, batch], following: batch + 1}
+
+        self.log.commit(claim)
+        return self.log.state()[mark][1]

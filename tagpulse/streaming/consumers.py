@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators import posts, tags
 from tagpulse.operators.posts import parse_lines
 from tagpulse.sources.master import MasterArchive
-from tagpulse.streaming.runner import batch_writer, run_to_end, start
+from tagpulse.streaming.runner import batch_writer, run_to_end, start, stream_id
 
 
 def stream_posts(log_stream: DataFrame) -> DataFrame:
@@ -47,14 +47,12 @@ def quarantine(log_stream: DataFrame, out: str, checkpoint: str, once: bool = Tr
 def archive(log_stream: DataFrame, master: MasterArchive, checkpoint: str, once: bool = True):
     """Append every record's raw line, unparsed, to the master dataset.
 
-    The stream's batches follow those that the archive held when it first started (see
-    :meth:`MasterArchive.stream_start`). A re-run replaces its own folder, and readers only
-    see folders whose write completed.
+    Each micro-batch becomes one archive batch, however many streams append at the same time.
+    One that Spark re-runs adds nothing, and readers only see complete batches.
     """
-    base = master.stream_start(checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        master.append_batch(batch.select("value"), base + batch_id)
+        master.append(batch.select("value"), stream_id(batch.sparkSession, checkpoint), batch_id)
 
     return start(log_stream, on_batch, checkpoint, once=once)
 

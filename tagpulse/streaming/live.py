@@ -1,10 +1,10 @@
 """Live views: keep the serving tables current from the post stream between refreshes.
 
-Each micro-batch writes only its own deltas, keyed by batch id, next to the published
-snapshots (see :mod:`tagpulse.sources.snapshots`). Spark keeps no aggregation state; a
-live view is the newest snapshot plus the sum of the deltas above its cut-off. A
-re-run batch overwrites its own deltas, so after a stop and restart each record counts
-exactly once, and a refresh replaces the views whole by publishing a new snapshot.
+Each micro-batch writes only its own increments, keyed by batch id, next to the published
+views (see :mod:`tagpulse.sources.snapshots`). Spark keeps no aggregation state; a
+live view is the published one plus the sum of the increments above its cut-off. A
+re-run batch replaces its own increments, so after a stop and restart each record counts
+exactly once, and a refresh replaces the views whole.
 
 Micro-batch semantics follow the serving tables: tag counts add only to stored tags;
 top tags are ranked within each micro-batch, and only the stored elements of stored
@@ -20,8 +20,8 @@ from tagpulse.operators import increments, posts, tags, users
 from tagpulse.operators.posts import parse_lines
 from tagpulse.sources import tables
 from tagpulse.sources.master import MasterArchive
-from tagpulse.sources.snapshots import ViewStore, path_exists
-from tagpulse.streaming.runner import run_to_end, start
+from tagpulse.sources.snapshots import ViewStore
+from tagpulse.streaming.runner import run_to_end, start, stream_id
 
 TAG_COUNTS = "tag_counts"
 USER_TOP_TAGS = "user_top_tags"
@@ -36,55 +36,64 @@ def batch_posts(batch: DataFrame) -> DataFrame:
 
 def batch_tag_count_delta(batch: DataFrame) -> DataFrame:
     """Tag uses on the question records of one micro-batch."""
-    return tags.count_tags(tags.question_tag_rows(batch_posts(batch).select(*posts.POST_COLUMNS)))
+    return tag_count_delta(batch_posts(batch))
 
 
-def batch_user_top_tags_delta(batch: DataFrame, lookup: DataFrame, period: int | None = None) -> DataFrame:
-    """Each user's top three tags within one micro-batch, answers joined to ``lookup``.
+def tag_count_delta(parsed: DataFrame) -> DataFrame:
+    return tags.count_tags(tags.question_tag_rows(parsed.select(*posts.POST_COLUMNS)))
+
+
+def user_top_tags_delta(parsed: DataFrame, lookup: DataFrame, period: int | None = None) -> DataFrame:
+    """Each user's top three tags within one micro-batch of posts, answers joined to ``lookup``.
 
     With ``period`` they are the top three of every ``period`` seconds of record time, so that the
     result does not depend on how Spark cuts the stream into micro-batches.
     """
     if period:
-        answers = batch_posts(batch).where(posts.is_valid_answer()).withColumn("_period", tags.time_bucket(F.col("ts"), period))
+        answers = parsed.where(posts.is_valid_answer()).withColumn("_period", tags.time_bucket(F.col("ts"), period))
         return users.top_tags_per_period(answers, lookup, "_period").drop("_period")
-    stats = users.user_tag_stats(posts.valid_answers(batch_posts(batch)), lookup)
-    return users.top_user_tags(stats)
+    return users.top_user_tags(users.user_tag_stats(posts.valid_answers(parsed), lookup))
 
 
 def live_tag_counts_view(store: ViewStore) -> DataFrame:
-    """Stored tag counts plus every recorded delta above the snapshot's cut-off."""
-    version = store.latest(TAG_COUNTS)
+    """Stored tag counts plus every increment above the view's cut-off."""
+    version = store.log.version()
     base = store.read(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, version)
-    deltas = store.deltas(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, above=store.cutoff(version))
-    return increments.apply_tag_count_delta(base, deltas.drop("batch_id"))
+    return increments.apply_tag_count_delta(base, store.deltas(TAG_COUNTS, tables.TAG_COUNT_SCHEMA, version).drop("batch_id"))
 
 
 def live_user_top_tags_view(store: ViewStore) -> DataFrame:
-    """Stored top tags with every recorded delta above the cut-off added in place."""
-    version = store.latest(USER_TOP_TAGS)
+    """Stored top tags with every increment above the view's cut-off added in place."""
+    version = store.log.version()
     base = store.read(USER_TOP_TAGS, tables.USER_TOP_TAGS_SCHEMA, version)
-    deltas = store.deltas(USER_TOP_TAGS, USER_TOP_TAGS_DELTA_SCHEMA, above=store.cutoff(version))
-    return increments.apply_user_top_tag_delta(base, deltas.drop("batch_id"))
+    return increments.apply_user_top_tag_delta(base, store.deltas(USER_TOP_TAGS, USER_TOP_TAGS_DELTA_SCHEMA, version).drop("batch_id"))
 
 
-def stream_batch_base(spark: SparkSession, store: ViewStore, checkpoint: str, archive: MasterArchive | None = None) -> int:
-    """First delta id of this store's stream: one above the snapshot cut-off, fixed at first use.
+def _take_over(store: ViewStore, checkpoint: str) -> None:
+    """Note which checkpoint keeps the store current; another would count the log again."""
+    checkpoint = checkpoint.rstrip("/")
+    store.log.commit(lambda now: None if "live" in now else {"live": checkpoint})
+    holder = store.log.state()["live"]
+    if holder != checkpoint:
+        raise ValueError(f"{store.root} is kept current by the stream with checkpoint {holder}")
 
-    Deltas are numbered ``base + micro-batch id`` so that they sort above the cut-off of
-    the snapshot the stream started from, and above all batches of ``archive``. The ids belong to one checkpoint: another one would
-    count from the same id and overwrite deltas, so it is refused.
-    """
-    path = f"{store.root}/stream/_base"
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        first = spark.read.schema("base BIGINT, checkpoint STRING").parquet(path).first()
-        if first["checkpoint"] != checkpoint.rstrip("/"):
-            raise ValueError(f"{store.root} is kept current by the stream with checkpoint {first['checkpoint']}")
-        return int(first["base"])
-    cutoff = store.cutoff()
-    base = max(0 if cutoff is None else cutoff + 1, 0 if archive is None else archive.next_batch())
-    spark.createDataFrame([(base, checkpoint.rstrip("/"))], "base BIGINT, checkpoint STRING").coalesce(1).write.mode("overwrite").parquet(path)
-    return base
+
+def apply_increments(
+    store: ViewStore,
+    parsed: DataFrame,
+    number: int,
+    views: tuple[str, ...] = (TAG_COUNTS, USER_TOP_TAGS),
+    lookup: DataFrame | None = None,
+    period: int | None = None,
+) -> None:
+    """Store the increments that the posts of batch ``number`` make to ``views``, in one step."""
+    deltas = {}
+    if TAG_COUNTS in views:
+        deltas[TAG_COUNTS] = tag_count_delta(parsed)
+    if USER_TOP_TAGS in views:
+        lookup = store.read(QUESTIONS, tables.QUESTION_LOOKUP_SCHEMA) if lookup is None else lookup
+        deltas[USER_TOP_TAGS] = user_top_tags_delta(parsed, lookup, period)
+    store.write_batch(number, {name: rows.withColumn("batch_id", F.lit(number).cast("bigint")) for name, rows in deltas.items()})
 
 
 def start_live_views(
@@ -97,21 +106,22 @@ def start_live_views(
     views: tuple[str, ...] = (TAG_COUNTS, USER_TOP_TAGS),
     period: int | None = None,
 ):
-    """Start the live job: per micro-batch, write the tag-count and top-tags deltas.
+    """Start the live job: per micro-batch, write the tag-count and top-tags increments.
 
     The question lookup is read afresh for every micro-batch (from ``lookup_path``, or
-    the store's newest snapshot), so a refresh is seen by the next batch. Questions that
+    as last published in the store), so a refresh is seen by the next batch. Questions that
     arrive on the stream are not looked up; their answers count after the next refresh.
 
     ``views`` names the views to maintain (both by default). ``period`` is that of
-    :func:`batch_user_top_tags_delta`.
+    :func:`user_top_tags_delta`.
 
-    With ``archive``, the batch's raw lines are then appended to the master dataset under
-    the same batch id as its deltas. A refresh that reads the archive up to batch ``n``
-    records ``n`` as its cut-off, which retires exactly the deltas it folded in.
+    With ``archive``, the batch's raw lines are first appended to the master dataset, and its
+    increments get the id of that archive batch. A refresh that covers the archive up to batch
+    ``n`` has ``n`` as its cut-off, which retires exactly the increments it folded in. Without
+    one, ids start above the cut-offs of all views in the store.
     """
     spark = log_stream.sparkSession
-    base = stream_batch_base(spark, store, checkpoint, archive)
+    _take_over(store, checkpoint)
 
     def lookup() -> DataFrame:
         if lookup_path:
@@ -119,21 +129,25 @@ def start_live_views(
         return store.read(QUESTIONS, tables.QUESTION_LOOKUP_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if TAG_COUNTS in views:
-            store.write_delta(TAG_COUNTS, base + batch_id, batch_tag_count_delta(batch))
-        if USER_TOP_TAGS in views:
-            store.write_delta(USER_TOP_TAGS, base + batch_id, batch_user_top_tags_delta(batch, lookup(), period))
-        if archive is not None:
-            archive.append_batch(batch.select("value"), base + batch_id)
-        batch.unpersist()
+        stream = stream_id(spark, checkpoint)
+        store.log.commit(lambda now: None if "live_id" in now else {"live_id": stream})
+        if store.log.state()["live_id"] != stream:
+            raise ValueError(f"{checkpoint} was started anew, and its log would count again")
+        if archive is None:
+            number = store.claim_batch(stream, batch_id)
+        else:
+            covered = store.cutoff()
+            number = archive.append(batch.select("value"), stream, batch_id, least=0 if covered is None else covered + 1)
+        parsed = batch_posts(batch).select(*posts.POST_COLUMNS, "ts").persist()
+        apply_increments(store, parsed, number, views, lookup(), period)
+        parsed.unpersist()
 
     return start(log_stream, on_batch, checkpoint, once=once)
 
 
 def publish_stores(
     spark: SparkSession, store: ViewStore, data_dir: str, views: tuple[str, ...] = (TAG_COUNTS, USER_TOP_TAGS, QUESTIONS)
-) -> str:
+) -> int:
     """Publish a data folder's stored views as the store's snapshot (cut-off unknown)."""
     readers = {
         TAG_COUNTS: tables.tag_count_store,

@@ -1,20 +1,21 @@
 """Running streaming queries and reading what they wrote.
 
-Micro-batch outputs are written to ``<out>/batch_id=<n>/`` with overwrite, so a batch
+Micro-batch outputs are batches of a :class:`~tagpulse.sources.batches.BatchTable`. A batch
 that Spark re-runs after a failure replaces its own output instead of adding to it; with
-the checkpoint this gives exactly-once results. Readers only take folders that carry a
-``_SUCCESS`` marker, so a half-written batch is never seen.
+the checkpoint this gives exactly-once results, and a half-written batch is never seen.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagpulse.sources.snapshots import list_dirs, path_exists
+from tagpulse.sources.batches import BatchTable
+from tagpulse.sources.commits import hadoop_fs
 
 # Default micro-batch interval of the live jobs.
 LIVE_INTERVAL = "2 seconds"
@@ -46,31 +47,29 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query with this checkpoint; a new checkpoint gets a new one."""
+    fs, path = hadoop_fs(spark, f"{checkpoint.rstrip('/')}/metadata")
+    stream = fs.open(path)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))["id"]
+    finally:
+        stream.close()
+
+
 def batch_writer(out: str) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler that stores each batch under its own ``batch_id`` folder."""
+    """A micro-batch handler that stores each batch's rows, replacing those of an earlier try."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        BatchTable(batch.sparkSession, out, "").replace(rows, [batch_id])
 
     return write
 
 
-def complete_batches(spark: SparkSession, out: str) -> list[int]:
-    """Ids of the batch folders under ``out`` that were written completely."""
-    return sorted(
-        int(d.split("=", 1)[1])
-        for d in list_dirs(spark, out)
-        if d.startswith("batch_id=") and path_exists(spark, f"{out}/{d}/_SUCCESS")
-    )
-
-
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All complete batch outputs under ``out``, with their ``batch_id``."""
-    ids = complete_batches(spark, out)
-    full = f"{schema}, batch_id BIGINT"
-    if not ids:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", out).parquet(*[f"{out}/batch_id={i}" for i in ids])
+    return BatchTable(spark, out, schema).read()
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:

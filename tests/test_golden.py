@@ -121,8 +121,8 @@ def test_live_increments_then_refresh(spark):
 
     # A refresh over history plus the archived micro-batch restores what increments lost.
     master = MasterArchive(spark, f"{root}/master")
-    master.append_batch(_lines(spark, HISTORY, 0), 0)
-    master.append_batch(_lines(spark, MICRO_BATCH, 1), 1)
+    master.append(_lines(spark, HISTORY).select("value"))
+    master.append(_lines(spark, MICRO_BATCH).select("value"))
     store.publish(views.all_views(posts.parse_posts(master.read())), 1)
     assert _counts(live.live_tag_counts_view(store)) == {**HISTORY_COUNTS, "python": 3, "zig": 1}
     assert _top(live.live_user_top_tags_view(store)) == {
@@ -144,7 +144,7 @@ def test_archive_restart_is_exactly_once(spark):
     run_to_end(consumers.archive(parquet_log_stream(spark, log, max_files=1), master, f"{root}/ckpt"))
     archived = sorted(r.value for r in master.read().collect())
     assert archived == sorted(HISTORY)
-    assert sorted(os.listdir(f"{root}/master")) == ["batch_id=0", "batch_id=1"]
+    assert {r.batch_id for r in master.read().collect()} == {0, 1}
 
 
 def test_live_counts_from_a_text_line_stream(spark):
@@ -162,7 +162,7 @@ def test_live_job_archives_and_refresh_retires_its_deltas(spark):
     root = tempfile.mkdtemp(prefix="combined-")
     store = ViewStore(spark, f"{root}/store")
     master = MasterArchive(spark, f"{root}/master")
-    master.append_batch(_lines(spark, HISTORY), 0)
+    master.append(_lines(spark, HISTORY).select("value"))
     views.refresh_archive(spark, master, store)
     log = f"{root}/log"
     _log(spark, log, MICRO_BATCH)
@@ -176,7 +176,7 @@ def test_live_job_archives_and_refresh_retires_its_deltas(spark):
 
 def test_streams_never_replace_what_others_stored(spark, tmp_path):
     log, master = f"{tmp_path}/log", MasterArchive(spark, f"{tmp_path}/master")
-    master.append_batch(spark.createDataFrame([("kept",)], "value string"), 0)
+    master.append(spark.createDataFrame([("kept",)], "value string"))
     rows = [(0, 0, datetime.datetime(2021, 1, 4), "new")]
     spark.createDataFrame(rows, "offset long, partition int, ts timestamp, value string").write.parquet(log)
     for _ in range(2):
