@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.text import post_time
 from tagpulse.functions.text import parse_long_sql, words_sql
-from tagpulse.operators import graph, posts, quality, routing, similarity, tags, trends, users
+from tagpulse.operators import graph, posts, quality, related, routing, similarity, tags, trends, users
 from tagpulse.plans import views
 from tagpulse.plans.common import (
     last_batch,
@@ -243,6 +243,18 @@ def tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.tag_bursts(asked.select(tags.utc_month("created").alias("month"), "tags").checkpoint())
 
 
+def answers_for_open_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unanswered question, up to three answered ones with related text."""
+    checkpoint_root(spark)
+    current = _current_with(spark, data_dir, ["Title", "Body"])
+    text = F.lower(F.regexp_replace(F.concat_ws(" ", "Title", "Body"), "<[^>]*>", " "))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    current = current.select("id", "post_type", "parent_id", F.size("tags").alias("tags"), F.when(F.col("post_type") == posts.QUESTION, words).alias("words")).checkpoint()
+    answers = current.where(F.col("post_type") == posts.ANSWER).select(F.col("parent_id").alias("id"), F.lit(True).alias("answered")).distinct()
+    asked = current.where((F.col("post_type") == posts.QUESTION) & (F.col("tags") > 0)).join(answers, "id", "left")
+    return related.related_answered(asked.select("id", F.coalesce("answered", F.lit(False)).alias("answered"), "words"))
+
+
 def expert_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small panel of users who between them have answered in every tag."""
     return routing.cover_tags(views.user_tag_stats(spark, data_dir))
