@@ -8,7 +8,6 @@ enough of its words. Tiles may lie in any order, so shuffled passages are caught
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,9 @@ _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 
 
 def _seeds(rows: DataFrame, seed_words: int, table: np.ndarray | None) -> DataFrame:
-    """``(id, seed, start, n_words)`` for runs of ``seed_words`` words, by rolling hash.
+    """``(id, version, seed, start, n_words)`` for runs of ``seed_words`` words, by rolling hash.
 
+    ``rows`` has an id, a text and a number that tells texts of the same id apart.
     With a ``table`` only runs that may occur in it are returned.
     """
     is_word = W.word_table(_SEPARATORS)
@@ -48,50 +48,48 @@ def _seeds(rows: DataFrame, seed_words: int, table: np.ndarray | None) -> DataFr
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(piece.first + row)),
+                        batch.column(2).take(pa.array(piece.first + row)),
                         pa.array(seeds[starts].view(np.int64)),
                         pa.array((starts - bounds[row]).astype(np.int32)),
                         pa.array((bounds[row + 1] - bounds[row]).astype(np.int32)),
                     ],
-                    names=["id", "seed", "start", "n_words"],
+                    names=["id", "version", "seed", "start", "n_words"],
                 )
 
-    return rows.mapInArrow(run, "id long, seed long, start int, n_words int")
+    return rows.mapInArrow(run, "id long, version long, seed long, start int, n_words int")
 
 
-def tiles(pairs: list[tuple[int, int]], seed_words: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles ``(document start, item start, words)`` from matching seed positions.
+def _by_start(seeds: pa.StructArray) -> np.ndarray:
+    rows = np.stack([seeds.field(0).to_numpy().astype(np.int64), seeds.field(1).to_numpy()], axis=1)
+    return rows[np.argsort(rows[:, 0])]
 
-    Longest first; ties go to the earliest place in the document, then in the item.
+
+def tiles(text: np.ndarray, item: np.ndarray, seed_words: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles ``(text start, item start, words)`` of two lists of seeds.
+
+    Both have a row ``(start, seed)`` for each seed, by start. Longest first; ties go to the
+    earliest place in the text, then in the item. Every tile takes one pass over the text's
+    seeds for each seed of the item, whatever they repeat, and memory for one.
     """
-    ordered = sorted(set(pairs), key=lambda x: (x[0] - x[1], x[0]))
-    queue: list[tuple[int, int, int]] = []
-    for at, item in ordered:
-        if queue and at - item == queue[-1][1] - queue[-1][2] and at == queue[-1][1] - queue[-1][0] - seed_words + 1:
-            queue[-1] = (queue[-1][0] - 1, *queue[-1][1:])
-        else:
-            queue.append((-seed_words, at, item))
-    heapq.heapify(queue)
-    in_text: set[int] = set()
-    in_item: set[int] = set()
-    found = []
-    while queue:
-        length, at, item = heapq.heappop(queue)
-        free = [at + i not in in_text and item + i not in in_item for i in range(-length)]
-        if all(free):
-            found.append((at, item, -length))
-            in_text.update(range(at, at - length))
-            in_item.update(range(item, item - length))
-            continue
-        # Marked words cut the match; what is left in between can be a tile later.
-        begin = None
-        for i, is_free in enumerate([*free, False]):
-            if is_free and begin is None:
-                begin = i
-            elif not is_free and begin is not None:
-                if i - begin >= seed_words:
-                    heapq.heappush(queue, (begin - i, at + begin, item + begin))
-                begin = None
-    return found
+    start, seed = text.T
+    joined = np.r_[start[1:] == start[:-1] + 1, False]
+    free, item_free, found = np.ones(len(text), bool), np.ones(len(item), bool), []
+    while True:
+        best, after = (0, 0, 0), np.zeros(len(text) + 1, np.int64)
+        for place in range(len(item) - 1, -1, -1):
+            goes_on = place + 1 < len(item) and item[place + 1, 0] == item[place, 0] + 1
+            same = (seed == item[place, 1]) & free if item_free[place] else np.zeros(len(text), bool)
+            # Seeds that match from here on, in both texts one after the other.
+            after[:-1] = np.where(same, 1 + after[1:] * joined * goes_on, 0)
+            longest = int(np.argmax(after))
+            best = min(best, (-int(after[longest]), int(start[min(longest, len(text) - 1)]), int(item[place, 0])))
+        if not best[0]:
+            return found
+        size, at, item_at = seed_words - 1 - best[0], *best[1:]
+        found.append((at, item_at, size))
+        # Seeds that reach into a marked word are gone; what is left in between can be a tile.
+        free &= (start <= at - seed_words) | (start >= at + size)
+        item_free &= (item[:, 0] <= item_at - seed_words) | (item[:, 0] >= item_at + size)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, seed_words: int = SEED_WORDS) -> DataFrame:
@@ -100,31 +98,34 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, seed_wo
     ``share`` is the part of the item's words that tiles of at least ``seed_words`` words
     cover, at least ``min_share``. Case, punctuation and spacing are ignored. Items with
     fewer than ``seed_words`` words cannot be told from chance and never match, nor do null
-    or empty texts or rows without an id. Rows that share an id are taken as one. Documents
-    without a leak have no row; an empty table on either side gives none.
+    or empty texts or rows without an id. Different texts that share an id are judged apart and
+    can have a row each; equal ones are taken as one. Documents without a leak have no row; an
+    empty table on either side gives none.
     """
     checkpoint_root(docs.sparkSession)
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text").dropDuplicates(["item_id", "text"])
-    items = _seeds(items, seed_words, None).select(
-        F.col("id").alias("item_id"), F.col("seed").alias("item_seed"), F.col("start").alias("item_start"), F.col("n_words").alias("item_words")
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text", F.xxhash64("text"))
+    items = _seeds(items.dropDuplicates(["item_id", "text"]), seed_words, None).select(
+        F.struct("id", "version").alias("item"), F.col("seed").alias("item_seed"), "start", F.col("n_words").alias("item_words")
     ).checkpoint()
     table = bit_table(items, "item_seed", TABLE_BITS)
-    found = _seeds(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"), seed_words, table)
-    hits = found.join(items, F.col("seed") == F.col("item_seed"))
-    pairs = hits.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
-        F.max("item_words").alias("item_words"), F.collect_list(F.struct("start", "item_start")).alias("hits")
-    ).where(F.size("hits") + seed_words - 1 >= F.lit(min_share) * F.col("item_words") / seed_words)
+    found = _seeds(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")), seed_words, table)
+    hits = found.join(items.select("item", "item_seed").distinct(), F.col("seed") == F.col("item_seed"))
+    # A list is at most as long as its text: what a seed matches in the item is found later.
+    pairs = hits.groupBy("id", "version", "item").agg(F.collect_set(F.struct("start", "seed")).alias("hits"))
+    whole = items.groupBy("item").agg(F.max("item_words").alias("item_words"), F.collect_list(F.struct("start", F.col("item_seed").alias("seed"))).alias("seeds"))
+    pairs = pairs.join(whole, "item").where(F.size("hits") >= F.lit(min_share) * F.col("item_words") / seed_words)
+    pairs = pairs.select(F.col("id").alias("doc_id"), F.col("item.id").alias("item_id"), "item_words", "hits", "seeds")
     tile = pa.struct([("start", pa.int64()), ("item_start", pa.int64()), ("words", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                marked = tiles([(h["start"], h["item_start"]) for h in row["hits"]], seed_words)
-                share = sum(n for *_, n in marked) / row["item_words"]
+            for doc, item, words, hits, seeds in zip(*batch.columns, strict=True):
+                marked = tiles(_by_start(hits.values), _by_start(seeds.values), seed_words)
+                share = sum(n for *_, n in marked) / words.as_py()
                 if share >= min_share:
                     parts = [{"start": a, "item_start": b, "words": n} for a, b, n in marked]
-                    rows.append({"doc_id": row["doc_id"], "item_id": row["item_id"], "share": min(1.0, share), "tiles": parts})
+                    rows.append({"doc_id": doc.as_py(), "item_id": item.as_py(), "share": share, "tiles": parts})
             kinds = [("doc_id", pa.int64()), ("item_id", pa.int64()), ("share", pa.float64()), ("tiles", pa.list_(tile))]
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
 

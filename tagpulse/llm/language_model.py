@@ -39,6 +39,7 @@ CLUSTERED_WORDS = 4096
 NEIGHBOURS = 128
 _STEP_TOKENS = 1 << 14
 _BLOCKS = 32
+_PARTITIONS_PER_TABLE = 8
 _END = np.uint64(0x9C6E6877736C46E3)
 _ENDINGS = 1 << 16
 
@@ -87,7 +88,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def _summed(docs: DataFrame, shape: tuple[int, int], count: Callable[[Iterator[Tokens]], np.ndarray]) -> np.ndarray:
     """The sum of the tables that ``count`` makes of every task's texts.
 
-    As many tasks as there are cores make one table each. Tables travel in blocks of rows, so
+    A task makes one table of several partitions, so that tables stay small beside the texts
+    and no task grows with the corpus. Tables travel in blocks of rows, so
     that a task that adds them up holds one block, however many tasks there were.
     """
     height = -(-shape[0] // _BLOCKS)
@@ -106,8 +108,9 @@ def _summed(docs: DataFrame, shape: tuple[int, int], count: Callable[[Iterator[T
         data = [s.astype(np.float32).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(data, pa.binary())], names=["block", "data"])
 
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    parts = docs.select("text").coalesce(tasks).mapInArrow(tables, "block int, data binary")
+    texts = docs.select("text")
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // _PARTITIONS_PER_TABLE)
+    parts = texts.coalesce(tasks).mapInArrow(tables, "block int, data binary")
     total = np.zeros(shape, np.float32)
     for row in parts.repartition(_BLOCKS, "block").mapInArrow(add, "block int, data binary").collect():
         part = total[row["block"] * height : (row["block"] + 1) * height]

@@ -79,11 +79,13 @@ def _triple_counts(rows: DataFrame, carried: list[str], kinds: str, finish) -> D
 def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their log-likelihoods of letter triples, from ``labelled(doc_id, text, lang)``.
 
-    Takes at most ``TRAINING_TEXTS`` texts of each language, chosen by a hash of their id.
+    Takes at most ``TRAINING_TEXTS`` texts of each language, chosen by a hash of their id. Those
+    of over ``TRAINING_CHARACTERS`` characters are taken only where there are too few others.
     """
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = labelled.select("doc_id", "lang").where("lang is not null").withColumn("place", place).where(F.col("place") <= TRAINING_TEXTS)
-    sample = labelled.join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi").where(F.length("text") <= TRAINING_CHARACTERS)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id"))
+    long = (F.length("text") > TRAINING_CHARACTERS).alias("long")
+    ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang", long).withColumn("place", place).where(F.col("place") <= TRAINING_TEXTS)
+    sample = labelled.join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
 
     def pack(carried: list[pa.Array], counts: np.ndarray) -> pa.RecordBatch:
         names = np.array(carried[0].to_pylist())

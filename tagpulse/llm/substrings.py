@@ -1,9 +1,9 @@
 """Exact removal of long word sequences that occur earlier in the corpus.
 
-The corpus is seen as a De Bruijn graph whose edges are runs of ``window`` words. A run
-that occurs again lies on a repeated edge; neighbouring repeated edges of a document
-compact into one path, its repeated span, which is cut from the text. Four steps keep the
-edges that are shuffled to a small part of the corpus:
+Runs of ``window`` words, called edges here, are found by hash wherever they occur. Each
+occurrence but the first is a repeat; neighbouring repeats of a document merge into one
+span, which is cut from the text. Four steps keep the edges that are shuffled to a small part
+of the corpus:
 
 1. Every window names one anchor, the least hash of the shorter word runs inside it. Equal
    windows name equal anchors, so a window whose anchor occurs once in the corpus cannot

@@ -16,6 +16,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,6 +36,8 @@ GZIP_LEVEL = 3
 
 
 def _open(address: str) -> tuple[fs.FileSystem, str]:
+    # Spark's names for object stores that Arrow knows by another.
+    address = re.sub("^s3[an]://", "s3://", address)
     return fs.FileSystem.from_uri(address) if "://" in address or address.startswith("file:") else (fs.LocalFileSystem(), address)
 
 

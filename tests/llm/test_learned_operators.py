@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagpulse.llm import decontamination, fingerprints, languages, licences, mixing, quality, simhash, substrings, toxicity, warc
 
@@ -126,3 +127,15 @@ def test_leaks_of_odd_rows(spark):
     benchmark = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a")], "item_id long, text string")
     assert [(r.doc_id, r.item_id, r.share) for r in decontamination.leaks(frame, benchmark).collect()] == [(1, 1, 1.0)]
     assert decontamination.leaks(frame.limit(0), benchmark).count() == decontamination.leaks(frame, benchmark.limit(0)).count() == 0
+
+
+def test_training_uses_long_texts_where_there_are_no_others(spark):
+    """Made-up insults: networks and language models also learn from long texts alone."""
+    calm = "the river runs past a quiet house " * 250
+    rows = [(i, calm + ("you worthless fool " * 3 if i % 2 else "") + str(i), i % 2, "en") for i in range(60)]
+    long = spark.createDataFrame(rows, "doc_id long, text string, label int, lang string")
+    network = toxicity.train(long)
+    scored = toxicity.score(spark.createDataFrame([(1, "the river runs past"), (2, "you worthless fool")], "doc_id long, text string"), network)
+    calm_score, insult = (r.score for r in scored.orderBy("doc_id").collect())
+    assert calm_score < 0.3 < insult
+    assert languages.train(long.withColumn("text", F.repeat("text", 3)))[0] == ["en"]

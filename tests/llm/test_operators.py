@@ -105,9 +105,57 @@ def test_tiles_cover_reordered_passages(spark):
 
 
 def test_tiles_take_the_longest_match_first():
-    pairs = [(i, i) for i in range(4)] + [(10 + i, 2 + i) for i in range(6)]
-    assert decontamination.tiles(pairs, 3) == [(10, 2, 8)]
-    assert decontamination.tiles([(0, 0), (1, 0), (2, 0)], 3) == [(0, 0, 3)]
+    text = [(i, i) for i in range(4)] + [(10 + i, 2 + i) for i in range(6)]
+    item = np.array([(i, i) for i in range(8)])
+    assert decontamination.tiles(np.array(text), item, 3) == [(10, 2, 8)]
+    assert decontamination.tiles(np.array([(0, 0), (1, 0), (2, 0)]), item[:1], 3) == [(0, 0, 3)]
+
+
+def plain_tiles(text, item, least):
+    """Mark the longest common run of unmarked words again and again, comparing every place."""
+    found, gone, item_gone = [], set(), set()
+    while True:
+        best = (1 - least, 0, 0)
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while a + n < len(text) and b + n < len(item) and text[a + n] == item[b + n] and a + n not in gone and b + n not in item_gone:
+                    n += 1
+                best = min(best, (-n, a, b))
+        if best[0] > -least:
+            return found
+        found.append((best[1], best[2], -best[0]))
+        gone.update(range(best[1], best[1] - best[0]))
+        item_gone.update(range(best[2], best[2] - best[0]))
+
+
+def test_tiles_equal_those_of_comparing_every_place(spark):
+    rng = random.Random(9)
+    items = [[rng.choice("abc"[: rng.randrange(1, 4)]) for _ in range(rng.randrange(5, 30))] for _ in range(12)]
+    rows = []
+    for i in range(40):
+        words = [rng.choice("abc") for _ in range(rng.randrange(0, 30))]
+        for item in rng.sample(items, 2):
+            cut = rng.randrange(len(item))
+            words += item[cut:] + item[:cut]
+        rows.append((i // 2, words))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows] + [(0, " ".join(rows[0][1]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    expected = set()
+    for i, words in rows:
+        for j, item in enumerate(items):
+            found = plain_tiles(words, item, 5)
+            if sum(n for *_, n in found) >= 0.5 * len(item):
+                expected.add((i, j, tuple(found)))
+    got = decontamination.leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, tuple(map(tuple, r.tiles))) for r in got} == expected != set()
+
+
+def test_a_million_repeated_words_stay_in_proportion(spark):
+    """Tables of zeros against a repetitive item: neither lists nor times grow with the product."""
+    docs = spark.createDataFrame([(1, "0 " * 10**6)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "0 " * 100), (2, "0 1 " * 50)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.share, len(r.tiles)) for r in decontamination.leaks(docs, benchmark).collect()] == [(1, 1, 1.0, 1)]
 
 
 def test_licence_phrases_match_word_by_word(spark):
