@@ -15,36 +15,56 @@ from tagpulse.session import work_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted on the folder's labels, rejects."""
+    """Drop documents that the quality classifier, fitted on the folder's labels, rejects.
+
+    Every row is judged by its text alone, so repeated rows and rows without an id are
+    treated like any other.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
     return quality.keep_good(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates."""
+    """Keep the document with the least id of every group of near duplicates.
+
+    Of rows that share an id one stays. Rows without an id cannot be told apart and go.
+    """
+    docs = docs.where("doc_id is not null")
     groups = simhash.near_duplicates(docs, shingle_words=3, radius=2)
     extra = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut 20-word sequences that occur earlier; documents of which nothing is left go."""
+    """Cut 20-word sequences that occur earlier; documents of which nothing is left go.
+
+    Rows that share an id are one document and do not repeat each other; rows without an id
+    stay whole.
+    """
     cut = substrings.remove_repeats(docs, window=20).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, whole or in reordered parts."""
+    """Drop documents that contain a benchmark item, whole or in reordered parts.
+
+    If a text leaks, all rows with its id go; rows without an id are not judged and stay.
+    """
     leaks = decontamination.leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of the mix, with ``copies``: how often each one is to be read."""
+    """Documents of the mix, with ``copies``: how often each one is to be read.
+
+    Rows without an id take no part and count towards no source. Rows that share an id are
+    read equally often.
+    """
+    docs = docs.where("doc_id is not null")
     mixed = mixing.mix(docs).where("taken > 0")
-    copies = mixed.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies")).dropDuplicates(["doc_id"])
+    copies = mixed.groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     return docs.drop("copies").join(copies, "doc_id")
 
 
