@@ -223,17 +223,18 @@ def fit(texts: list[str], labels: np.ndarray) -> Network:
 def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, longest: int = TRAINING_CHARACTERS) -> Network:
     """Fit the network on at most ``most`` documents of ``labelled(doc_id, text, label)``.
 
-    The sample is fixed by a hash of ``doc_id``. Texts of over ``longest`` characters come
-    after all others, and the last ones are left out where the sample would have more than
-    ``most * longest`` characters. Rows without an id, a label or a text are skipped.
+    The sample is fixed by a hash of ``doc_id``. Its shorter texts come first, and the longest
+    are left out where it would have more than ``most * longest`` characters. Rows without an
+    id, a label or a text are skipped.
     """
     known = labelled.where("label is not null and doc_id is not null and text is not null")
     # Ids are chosen first, so that only the sample's texts move.
-    sizes = known.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size"))
-    sizes = sizes.orderBy(F.col("size") > longest, F.xxhash64("doc_id"), "doc_id").limit(most).toArrow()
-    fits = np.cumsum(sizes.column("size").to_numpy()) <= most * longest
-    ids = known.sparkSession.createDataFrame(pa.table({"doc_id": sizes.column("doc_id").filter(pa.array(fits))}))
+    ids = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = known.join(F.broadcast(ids), "doc_id", "left_semi")
+    sizes = sample.select("doc_id", F.length("text").alias("size")).toArrow().sort_by([("size", "ascending"), ("doc_id", "ascending")])
+    fits = pa.array(np.cumsum(sizes.column("size").to_numpy()) <= most * longest)
+    chosen = known.sparkSession.createDataFrame(pa.table({"doc_id": sizes.column("doc_id").filter(fits)})).distinct()
+    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi")
     rows = sample.select("doc_id", "text", F.col("label").cast("float")).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return fit(rows.column("text").to_pylist(), rows.column("label").to_numpy().astype(np.float32))
 
