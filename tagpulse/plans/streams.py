@@ -18,8 +18,8 @@ from tagpulse.sources import tables
 from tagpulse.sources.batches import BatchTable
 from tagpulse.sources.master import MasterArchive
 from tagpulse.sources.snapshots import ViewStore
-from tagpulse.sources.stream import data_dir_log_stream
-from tagpulse.streaming import consumers, cycle, live, routing
+from tagpulse.sources.stream import data_dir_log_stream, parquet_stream
+from tagpulse.streaming import alerts, consumers, cycle, exact, live, routing
 from tagpulse.streaming.runner import latest_per_key, read_batches, run_to_end, start
 
 LOG_RECORD_SCHEMA = "partition INT, offset BIGINT, ts TIMESTAMP, value STRING"
@@ -192,6 +192,25 @@ def scheduled_refresh_cycle(spark: SparkSession, data_dir: str, hours: int = 24)
     return cycle.cycle_report(BatchTable(spark, out, cycle.REPORT_SCHEMA))
 
 
+def exact_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both views over the master dataset and the stream together, with nothing left for a refresh."""
+    root, out, ckpt = _paths(spark, "exact_live_views")
+    history = parquet_stream(spark, tables.table_path(data_dir, "post_lines"), tables.POST_LINES_SCHEMA)
+    lines = history.select("value").unionByName(data_dir_log_stream(spark, data_dir).select("value"))
+    run_to_end(exact.start_parsing(lines, out, f"{ckpt}/lines"))
+    store = ViewStore(spark, f"{root}/store")
+    run_to_end(exact.start_exact_views(parquet_stream(spark, out, exact.NARROW_POST_SCHEMA), store, f"{ckpt}/views"))
+    return exact.exact_views(store)
+
+
+def overdue_question_alerts(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Streamed questions that had no answer ``hours`` after they were asked."""
+    root, _, ckpt = _paths(spark, "overdue_question_alerts")
+    store = ViewStore(spark, f"{root}/store")
+    run_to_end(alerts.start_alerts(data_dir_log_stream(spark, data_dir), store, ckpt, hours))
+    return alerts.overdue_questions(store)
+
+
 # Summaries of the master dataset ---------------------------------------------------------
 
 
@@ -240,8 +259,10 @@ __all__ = [
     "approx_tag_counts",
     "approx_tag_score_quantiles",
     "archive_stream",
+    "exact_live_views",
     "live_tag_counts",
     "live_user_top_tags",
+    "overdue_question_alerts",
     "replay_post_log",
     "route_new_questions",
     "scheduled_refresh_cycle",

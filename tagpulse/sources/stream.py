@@ -26,7 +26,12 @@ from tagpulse.sources.tables import POST_LOG_SCHEMA
 
 def parquet_log_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Log records from Parquet files under a folder, or from one file of a folder."""
-    reader = spark.readStream.schema(POST_LOG_SCHEMA)
+    return parquet_stream(spark, path, POST_LOG_SCHEMA, max_files)
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """Rows of the Parquet files that are or will be under a folder, or of one file of a folder."""
+    reader = spark.readStream.schema(schema)
     if not is_dir(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
