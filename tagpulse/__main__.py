@@ -2,6 +2,7 @@
 
     python -m tagpulse <job> <data_dir> [--master URL] [--show N] [--output PATH] [--store PATH]
     python -m tagpulse live <log folder> --store PATH [--archive PATH] [--once]
+    python -m tagpulse forget <master archive> --users ID,ID [--store PATH]
 
 ``<job>`` is any job of :mod:`tagpulse.plans` (for example ``refresh_views``,
 ``batch_user_top_tags``, ``live_tag_counts`` or ``tag_count_drift``); ``--list`` prints
@@ -9,6 +10,8 @@ them all. The result is shown, or written as Parquet to ``--output``. ``<data_di
 also be a raw posts file or a master archive for jobs that read only the master dataset.
 Jobs that publish views put them into the store at ``--store``. ``live`` keeps that
 store current from the log's files (Parquet, or text with ``--text``) until it is stopped.
+``forget`` removes users from the archive and the store, and prints the folders with old copies
+that are left to delete.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import inspect
 import sys
 
 from tagpulse.plans import learning, reports, streams, views
+from tagpulse.plans.forget import forget_users
 from tagpulse.session import build_session
 from tagpulse.sources.master import MasterArchive
 from tagpulse.sources.snapshots import ViewStore
@@ -60,6 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--archive", default=None, help="live: also append the streamed lines to this master archive")
     parser.add_argument("--text", action="store_true", help="live: the log is a folder of text files")
     parser.add_argument("--once", action="store_true", help="live: stop when everything there is has been read")
+    parser.add_argument("--users", default=None, help="forget: user ids, separated by commas")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -69,6 +74,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "live" and args.data_dir and args.store:
         run_live(build_session(args.master, "tagpulse-live"), args.data_dir, args.store, args.archive, args.text, args.once)
         return 0
+    if args.job == "forget" and args.data_dir and args.users:
+        spark = build_session(args.master, "tagpulse-forget")
+        store = ViewStore(spark, args.store) if args.store else None
+        print(*forget_users(MasterArchive(spark, args.data_dir), [int(u) for u in args.users.split(",")], store), sep="\n")
+        return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
     spark = build_session(args.master, f"tagpulse-{args.job}")

@@ -70,6 +70,10 @@ TAG_NAME = f"\\A</?({_NAME})"
 TAG_ATTRIBUTE = f"{_S}({_NAME}){_S}*={_S}*{_VALUE}"
 # One attribute: name in group 1, quoted value in group 2.
 ATTRIBUTE = f"{_S}({_NAME}){_S}*={_S}*(\"[^\"]*\"|'[^']*')"
+# The start of an element line: what comes before its attributes, and the attributes, each
+# with the white space before it.
+ATTRIBUTE_TEXT = f"{_S}+{_NAME}{_S}*={_S}*{_VALUE}"
+OPENING = f"\\A({_S}*<{_NAME})((?:{ATTRIBUTE_TEXT})*+)"
 # Character references by base, digits without leading zeros in group 1.
 HEX_REF = "&#x0*([0-9a-fA-F]+);"
 DECIMAL_REF = "&#0*([0-9]+);"

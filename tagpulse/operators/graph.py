@@ -1,7 +1,8 @@
-"""The tag co-occurrence graph: connected components and PageRank.
+"""Graphs of tags and of users: connected components and PageRank.
 
-Vertices are tags and edges are tag pairs that share questions, so the graph grows with
-the tag vocabulary, not with the number of posts. Both algorithms iterate with joins and
+In the tag graph, vertices are tags and edges are tag pairs that share questions, so it grows
+with the tag vocabulary, not with the number of posts. In the user graph, askers point at those
+who answered them. Both algorithms iterate with joins and
 aggregations over edge and vertex tables; every few rounds the state is written as a
 reliable checkpoint so the lineage stays short and a lost executor re-reads that state
 instead of recomputing every round.
@@ -74,11 +75,29 @@ def pagerank(
     proportion to edge weight; tags without edges spread theirs evenly over all tags.
     Rounds stop when no rank moves by more than ``tolerance``; more than ``max_rounds`` is an error.
     """
+    forward = edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), "weight")
+    links = forward.unionByName(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    return _ranks(vertices, links, damping, tolerance, max_rounds)
+
+
+def authority(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+    """``(owner_id, authority)``: PageRank over ``links`` (``asker``, ``answerer``, ``weight``); sums to 1.
+
+    A user passes their authority to those who answered them, in proportion to the answers.
+    That of users whom nobody answered is spread evenly over all users.
+    """
+    links = links.select(F.col("asker").alias("src"), F.col("answerer").alias("dst"), "weight").persist()
+    people = links.select(F.explode(F.array("src", "dst")).alias("tag")).distinct()
+    ranks = _ranks(people, links, damping, tolerance, max_rounds)
+    links.unpersist()
+    return ranks.select(F.col("tag").alias("owner_id"), F.col("rank").alias("authority"))
+
+
+def _ranks(vertices: DataFrame, links: DataFrame, damping: float, tolerance: float, max_rounds: int) -> DataFrame:
+    """PageRank of ``vertices`` (``tag``) over the directed ``links`` (``src``, ``dst``, ``weight``)."""
     n = vertices.count()
     if n == 0:
         return vertices.select("tag", F.lit(0.0).alias("rank"))
-    forward = edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), "weight")
-    links = forward.unionByName(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     out_weight = links.groupBy("src").agg(F.sum("weight").alias("_out"))
     shares = links.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("share")).persist()
     has_edges = out_weight.select(F.col("src").alias("tag"), F.lit(True).alias("_linked"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,3 +169,28 @@ def time_bucket(ts: Column, seconds: int) -> Column:
     """Start of the ``seconds``-long interval holding ``ts``, aligned to Unix time 0."""
     width = seconds * 1_000_000
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / width) * width)
+
+
+def tag_set_rules(questions: DataFrame, min_questions: int = 5, k: int = 3) -> DataFrame:
+    """``tag_set, rank, tag, questions, share``: the tags that most often complete a set of tags.
+
+    ``questions`` has ``tags``. A tag can complete a set, of any size, when at least
+    ``min_questions`` questions carry all of them; ``share`` is their part of the questions with
+    the set. Repeats within a question do not count, and ties go to the first tag. Sets are found
+    by pattern growth, which spreads the questions by tag and never lists sets that are too rare.
+    """
+    baskets = questions.where(F.size("tags") > 0).select(F.array_distinct("tags").alias("items")).persist()
+    n = baskets.count()
+    if n < min_questions:
+        baskets.unpersist()
+        return baskets.sparkSession.createDataFrame([], "tag_set string, rank long, tag string, questions long, share double")
+    # Half a question below the minimum, so that rounding the share of n never excludes the minimum itself.
+    model = FPGrowth(itemsCol="items", minSupport=(min_questions - 0.5) / n, minConfidence=1.0).fit(baskets)
+    baskets.unpersist()
+    frequent = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("questions"))
+    parts = frequent.where(F.size("items") > 1).select("questions", "items", F.explode("items").alias("tag"))
+    rules = parts.select(F.array_join(F.array_remove("items", F.col("tag")), " ").alias("tag_set"), "tag", "questions")
+    order = Window.partitionBy("tag_set").orderBy(F.col("questions").desc(), "tag")
+    best = rules.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= k)
+    whole = frequent.select(F.array_join("items", " ").alias("tag_set"), F.col("questions").alias("_with_set"))
+    return best.join(whole, "tag_set").select("tag_set", "rank", "tag", "questions", (F.col("questions") / F.col("_with_set")).alias("share"))

@@ -138,6 +138,23 @@ def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(vertices, edges)
 
 
+def tag_set_rules(spark: SparkSession, data_dir: str, min_questions: int = 5) -> DataFrame:
+    """For every set of tags often used together, the three tags that most often complete it."""
+    current = _current_with(spark, data_dir, [])
+    return tags.tag_set_rules(current.where(F.col("post_type") == posts.QUESTION), min_questions)
+
+
+def answerer_authority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users ranked by whom they help: answers to those on whom others rely count for more."""
+    checkpoint_root(spark)
+    parsed = master_posts(spark, data_dir, ["LastActivityDate"], keep_value=True)
+    current = quality.current_attributes(parsed, ["parent_id", "owner_id"]).where("owner_id <> -1").checkpoint()
+    asked = current.where(F.col("post_type") == posts.QUESTION).select(F.col("id").alias("parent_id"), F.col("owner_id").alias("asker"))
+    answered = current.where(F.col("post_type") == posts.ANSWER).groupBy("parent_id", F.col("owner_id").alias("answerer")).agg(F.count("*").alias("n"))
+    links = answered.join(asked, "parent_id").where("asker <> answerer").groupBy("asker", "answerer").agg(F.sum("n").alias("weight"))
+    return graph.authority(links)
+
+
 def current_question_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id``, ``words``: distinct lower-cased words of each current question's body."""
     parsed = master_posts(spark, data_dir, ["LastActivityDate", "Body"], keep_value=True)

@@ -6,17 +6,20 @@ A half-written folder is never listed, so an interrupted write leaves the table
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.sources.commits import CommitLog, State, hadoop_fs
 
 #: Folders are merged into files of about this size.
 FILE_BYTES = 256 << 20
+# A file's folder, as commits name it: one of this table's, or one batch's part of it.
+_FOLDER = "/data/([0-9a-f]{32}(?:/[^/]+)?)/[^/]+$"
 
 
 class BatchTable:
@@ -32,6 +35,7 @@ class BatchTable:
         self.schema = schema
         self.log = log or CommitLog(spark, root)
         self.name = name
+        self._made: set[str] = set()
 
     # Folders -------------------------------------------------------------------------
 
@@ -48,8 +52,13 @@ class BatchTable:
         fs, path = hadoop_fs(self.spark, f"{self.root}/data/{folder}")
         return {self._key(folder): {"first": first, "last": last, "bytes": fs.getContentSummary(path).getLength()}}
 
-    def _write(self, rows: DataFrame) -> str:
+    def _new_folder(self) -> str:
         folder = uuid.uuid4().hex
+        self._made.add(folder)
+        return folder
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = self._new_folder()
         rows.write.parquet(f"{self.root}/data/{folder}")
         return folder
 
@@ -119,7 +128,7 @@ class BatchTable:
 
     def replacement(self, rows: DataFrame, batches: Collection[int], keep: bool = False) -> Callable[[State], State]:
         """Write ``rows``; the result is the change that puts them in place (see :class:`CommitLog`)."""
-        folder = uuid.uuid4().hex
+        folder = self._new_folder()
         rows.withColumn("batch", F.col("batch_id")).write.partitionBy("batch").parquet(f"{self.root}/data/{folder}")
         fs, path = hadoop_fs(self.spark, f"{self.root}/data/{folder}")
         names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
@@ -142,6 +151,49 @@ class BatchTable:
 
         return change
 
+    def rewrite(self, touched: Column, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Put all rows through ``change`` where their folder has a row that is ``touched``.
+
+        Rows keep their batches. One commit swaps all folders, also those that other writers
+        added meanwhile, so readers see the rows before or after. Old folders that this object
+        has written are deleted; the others are returned, for the caller to delete.
+        """
+        checked, changed = set(), State()
+        while True:
+            entries = self._entries(self.log.state())
+            changed |= self._rewritten({k: v for k, v in entries.items() if k not in checked and v["bytes"]}, touched, change)
+            checked |= set(entries)
+
+            def swap(now: State) -> State | None:
+                held = self._entries(now)
+                new = {k: v for old, entry in changed.items() if old in held for k, v in {old: None, **entry}.items()}
+                return new if held.keys() <= checked else None
+
+            if self.log.commit(swap):
+                break
+        folders = [old[len(self._key("")) :] for old in changed]
+        for folder in folders:
+            if folder.split("/")[0] in self._made:
+                self._discard(folder)
+        return [f"{self.root}/data/{f}" for f in folders if f.split("/")[0] not in self._made]
+
+    def _rewritten(self, entries: dict[str, dict], touched: Column, change: Callable[[DataFrame], DataFrame]) -> dict[str, State]:
+        """Write changed copies of those ``entries`` that have touched rows; the new entry for each old one."""
+        place = F.regexp_extract("_metadata.file_path", _FOLDER, 1)
+        found = self._read(entries).where(touched).select(place).distinct().collect() if entries else []
+        old = {self._key(r[0]): entries[self._key(r[0])] for r in found}
+        if not old:
+            return {}
+        folder = self._new_folder()
+        change(self._read(old).select("*", F.md5(place).alias("part"))).write.partitionBy("part").parquet(f"{self.root}/data/{folder}")
+        new = {}
+        for key, held in old.items():
+            part = f"{folder}/part={hashlib.md5(key[len(self._key('')) :].encode()).hexdigest()}"
+            fs, path = hadoop_fs(self.spark, f"{self.root}/data/{part}")
+            empty = {self._key(part): {**held, "bytes": 0}}
+            new[key] = self._entry(part, held["first"], held["last"]) if fs.exists(path) else empty
+        return new
+
     def retired(self, state: State, up_to: int) -> State:
         """The change that takes batches up to ``up_to`` off the table, where they have folders of their own."""
         return {k: None for k, v in self._entries(state).items() if v["last"] <= up_to}
