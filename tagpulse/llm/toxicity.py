@@ -49,9 +49,11 @@ class Text:
     def __init__(self, piece: W.Piece, is_word: np.ndarray, vocabulary: np.ndarray | None):
         self.words = W.split_words(piece, is_word)
         self.hashes = W.hash_words(piece, self.words, W.LOWER)
-        data = W.LOWER[piece.data].astype(np.int32)
-        # The pair of a word's last character reaches the separator after it.
-        self.pairs = (data * 31 + np.r_[data[1:], 0] * 17) % PAIRS if len(data) else data
+        # The pair of a word's last character reaches the separator after it. Sums stay below 2^15.
+        data = W.LOWER[piece.data].astype(np.int16)
+        self.pairs = data * np.int16(31)
+        self.pairs[:-1] += data[1:] * np.int16(17)
+        self.pairs %= np.int16(PAIRS)
         self.known = None if vocabulary is None else self.number(vocabulary)
         # Scoring handles equal words once: ``first`` place of each, and which one a word is.
         _, self.first, self.which = np.unique(self.hashes, return_index=True, return_inverse=True)
@@ -195,8 +197,11 @@ def fit(texts: list[str], labels: np.ndarray) -> Network:
     array = pa.array(texts, pa.large_string())
     piece = next(W.pieces(array, limit=1 << 62), W.Piece(0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
     text = Text(piece, is_word, None)
-    in_texts = np.unique(np.stack([text.hashes, text.words.row.astype(np.uint64)], axis=1), axis=0)[:, 0]
-    vocabulary, counts = np.unique(in_texts, return_counts=True)
+    order = np.lexsort((text.words.row, text.hashes))
+    word, row = text.hashes[order], text.words.row[order]
+    again = np.r_[False, (word[1:] == word[:-1]) & (row[1:] == row[:-1])][: len(word)]
+    vocabulary, counts = np.unique(word[~again], return_counts=True)
+    del order, word, row, again
     vocabulary = vocabulary[counts >= KNOWN_IN]
     text.known = text.number(vocabulary)
     share = float(np.clip(labels.mean(), 0.01, 0.99)) if len(labels) else 0.5
