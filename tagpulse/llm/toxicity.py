@@ -43,12 +43,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _hash_in_blocks(piece: W.Piece, words: W.Words, block: int = 1 << 18) -> np.ndarray:
+    """Hashes of all words in lower case, in memory that does not grow with the piece's bytes."""
+    hashes = [np.zeros(0, np.uint64)]
+    for at in range(0, len(words.starts), block):
+        starts, ends = words.starts[at : at + block], words.ends[at : at + block]
+        part = W.Piece(0, piece.data[starts[0] : ends[-1]], piece.offsets[:0])
+        hashes.append(W.hash_words(part, W.Words(starts - starts[0], ends - starts[0], words.row[:0]), W.LOWER))
+    return np.concatenate(hashes)
+
+
 class Text:
     """Words of many texts with what the network reads of them, and the texts' windows."""
 
     def __init__(self, piece: W.Piece, is_word: np.ndarray, vocabulary: np.ndarray | None):
         self.words = W.split_words(piece, is_word)
-        self.hashes = W.hash_words(piece, self.words, W.LOWER)
+        self.hashes = _hash_in_blocks(piece, self.words)
         # The pair of a word's last character reaches the separator after it. Sums stay below 2^15.
         data = W.LOWER[piece.data].astype(np.int16)
         self.pairs = data * np.int16(31)
