@@ -1,20 +1,25 @@
 """Exact removal of long word sequences that occur earlier in the corpus.
 
-Runs of ``window`` words, called edges here, are found by hash wherever they occur. Each
-occurrence but the first is a repeat; neighbouring repeats of a document merge into one
-span, which is cut from the text. Four steps keep the edges that are shuffled to a small part
-of the corpus:
+The corpus is read as a De Bruijn graph. Runs of ``window`` words are its edges, and the runs
+one word shorter that two neighbouring windows share are its nodes. Where every occurrence of
+a node has the same word before it and the same word after it, the graph does not branch, and
+the windows on both sides always occur together. Such windows compact into one path, so that
+a copied passage costs a row per place where it stands, not a row per word:
 
 1. Every window names one anchor, the least hash of the shorter word runs inside it. Equal
    windows name equal anchors, so a window whose anchor occurs once in the corpus cannot
-   repeat. Grouped counts of anchors fill a bit table of fixed size. When a corpus outgrows
-   the table, more windows pass it; results do not change.
-2. Windows that pass carry their source coordinates. A task settles the
-   repeats among every million of them itself, so a passage that a third of all documents
-   share sends few rows.
-3. The first source of each edge stays; all other coordinates are repeats. Two independent
-   hashes (96 bits) must agree.
-4. Coordinates join the texts by document and compact into spans.
+   repeat. Grouped counts of anchors fill a bit table of fixed size, and only the windows
+   that pass it enter the graph.
+2. The nodes of these windows are grouped over the corpus. Those with more than one context
+   branch; a second bit table holds them.
+3. Each text is read as paths between branching nodes. A path carries its source coordinates:
+   document, first word and length.
+4. Paths join the first source of the same path. All other sources are repeats; two
+   independent hashes (96 bits) must agree.
+5. Repeats join the texts by document and merge into spans.
+
+When a corpus outgrows the bit tables, more windows enter the graph and paths are cut more
+often. That costs time, but results do not change: equal windows are always treated alike.
 """
 
 from __future__ import annotations
@@ -24,7 +29,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm import words as W
@@ -35,8 +41,12 @@ from tagpulse.session import checkpoint_root
 ANCHOR_WORDS = 8
 #: Size of the anchor table in bits: 32 MB on each worker, whatever the corpus.
 TABLE_BITS = 28
-#: Windows that a task gathers before it settles the repeats among them.
-SETTLED_EDGES = 1 << 20
+#: Size of the table of branching nodes in bits: 8 MB on each worker.
+BRANCH_BITS = 26
+#: Nodes that a task gathers before it combines equal ones.
+GATHERED_NODES = 1 << 20
+
+_TEXT_START, _TEXT_END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
 def _leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -84,85 +94,112 @@ def _repeated_anchors(docs: DataFrame, window: int, anchor: int, bits: int) -> n
     return bit_table(counted.where("places > 1"), "anchor", bits)
 
 
-def _edges(docs: DataFrame, window: int, anchor: int, bits: int) -> DataFrame:
-    """Window occurrences that may repeat: ``(edge, tag, doc_id, start, length)``.
+def _branches(docs: DataFrame, repeated: Broadcast, window: int, anchor: int) -> np.ndarray:
+    """Bit table of the nodes that occur in more than one context.
 
-    Rows with an ``edge`` are the first occurrence within their batch. Rows without one are
-    settled repeats: ``length`` consecutive windows from ``start``.
+    A context is the word before a node and the word after it; the borders of a text count
+    as words of their own. Both windows around a node contain one side of its context, so
+    nodes at which neither window may repeat need not be counted.
     """
     table = W.word_table(W.WHITE_SPACE)
-    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, window, anchor, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
+        for batch in batches:
+            for piece in W.pieces(batch.column(0)):
+                words, hashes, starts, chosen, anchors = _windows(piece, table, window, anchor)
+                starts = starts[may_contain(repeated.value, anchors[chosen])]
+                if not len(starts):
+                    continue
+                at = np.union1d(starts, starts + 1)
+                nodes, _ = W.hash_runs(hashes, words.row, window - 1)
+                # With one more entry on each side, the word before a node stands at the node's own place.
+                row, around, own = np.r_[-1, words.row, -1], np.r_[_TEXT_START, hashes, _TEXT_END], words.row[at]
+                before = np.where(row[at] == own, around[at], _TEXT_START)
+                behind = np.where(row[at + window] == own, around[at + window], _TEXT_END)
+                parts.append((nodes[at].view(np.int64), (W.mix(before) + behind).view(np.int64)))
+                held += len(at)
+                if held > GATHERED_NODES:
+                    yield _contexts(parts)
+                    parts, held = [], 0
+        if parts:
+            yield _contexts(parts)
+
+    found = docs.select("text").mapInArrow(run, "node long, low long, high long")
+    nodes = found.groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return bit_table(nodes.where("low != high"), "node", BRANCH_BITS)
+
+
+def _contexts(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The least and greatest context of each node."""
+    node, context = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.lexsort((context, node))
+    node, context = node[order], context[order]
+    first = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+    last = np.r_[first[1:], len(node)] - 1
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (node[first], context[first], context[last])], names=["node", "low", "high"])
+
+
+def paths(docs: DataFrame, window: int, anchor: int = ANCHOR_WORDS, table_bits: int = TABLE_BITS) -> DataFrame:
+    """``(edge, tag, doc_id, start, length)``: every place of every compacted path.
+
+    ``edge`` and ``tag`` are hashes of the path's first window, ``start`` is that window's
+    first word and ``length`` the number of windows. Paths of equal first windows are equal.
+    Windows that surely occur once are on no path.
+    """
+    anchor = min(anchor, window)
+    table = W.word_table(W.WHITE_SPACE)
+    context = docs.sparkSession.sparkContext
+    repeated = context.broadcast(_repeated_anchors(docs, window, anchor, table_bits))
+    branches = context.broadcast(_branches(docs, repeated, window, anchor))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for piece in W.pieces(batch.column(1)):
                 words, hashes, starts, chosen, anchors = _windows(piece, table, window, anchor)
                 starts = starts[may_contain(repeated.value, anchors[chosen])]
+                if not len(starts):
+                    continue
+                nodes, _ = W.hash_runs(hashes, words.row, window - 1)
+                row = words.row[starts]
+                opens = may_contain(branches.value, nodes[starts])
+                opens[0] = True
+                opens[1:] |= (starts[1:] != starts[:-1] + 1) | (row[1:] != row[:-1])
+                first = np.flatnonzero(opens)
+                length = np.diff(np.r_[first, len(starts)])
+                at, row = starts[first], row[first]
                 edge, _ = W.hash_runs(hashes, words.row, window)
                 tag, _ = W.hash_runs(hashes >> np.uint64(1), words.row, window)
-                row = words.row[starts]
                 first_word = np.searchsorted(words.row, np.arange(len(piece)))
-                tags = (tag[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                parts.append((edge[starts], tags, ids[piece.first + row], (starts - first_word[row]).astype(np.int32)))
-                held += len(starts)
-                if held > SETTLED_EDGES:
-                    yield from _settle(parts)
-                    parts, held = [], 0
-        if parts:
-            yield from _settle(parts)
+                columns = {
+                    "edge": edge[at].view(np.int64),
+                    "tag": (tag[at] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                    "doc_id": ids[piece.first + row],
+                    "start": (at - first_word[row]).astype(np.int32),
+                    "length": length.astype(np.int32),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "edge long, tag int, doc_id long, start int, length int")
 
 
-def _settle(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-    """First occurrences among these windows by edge, and the others as settled repeats."""
-    edge, tag, doc, start = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order = np.lexsort((start, doc, tag, edge))
-    edge, tag, doc, start = edge[order], tag[order], doc[order], start[order]
-    same = np.zeros(len(edge), dtype=bool)
-    same[1:] = (edge[1:] == edge[:-1]) & (tag[1:] == tag[:-1])
-    head = np.maximum.accumulate(np.where(same, 0, np.arange(len(edge))))
-    again = same & ((doc != doc[head]) | (start != start[head]))
-    lone = ~again
-    yield _edge_rows(edge[lone].view(np.int64), tag[lone], doc[lone], start[lone], None)
-    doc, start = doc[again], start[again]
-    if len(doc):
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order]
-        opens = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)])
-        last = np.r_[opens[1:], len(doc)] - 1
-        yield _edge_rows(None, None, doc[opens], start[opens], (start[last] - start[opens] + 1).astype(np.int32))
-
-
-def _edge_rows(edge, tag, doc, start, length) -> pa.RecordBatch:
-    n = len(doc)
-    columns = [
-        pa.nulls(n, pa.int64()) if edge is None else pa.array(edge),
-        pa.nulls(n, pa.int32()) if tag is None else pa.array(tag),
-        pa.array(doc, pa.int64()),
-        pa.array(start, pa.int32()),
-        pa.array(np.ones(n, np.int32)) if length is None else pa.array(length, pa.int32()),
-    ]
-    return pa.RecordBatch.from_arrays(columns, names=["edge", "tag", "doc_id", "start", "length"])
-
-
 def repeated_windows(docs: DataFrame, window: int = 20, anchor: int = ANCHOR_WORDS, table_bits: int = TABLE_BITS) -> DataFrame:
     """``(doc_id, start, length)``: runs of windows whose words also start earlier.
 
-    Earlier means a smaller ``doc_id``, or the same document and a smaller start.
+    Earlier means a smaller ``doc_id``, or the same document and a smaller start. A window has
+    at least two words.
     """
-    edges = _edges(docs.where("doc_id is not null"), window, min(anchor, window), table_bits)
-    # Settled repeats travel with the others but spread by document, not by a shared key.
-    key = F.coalesce("edge", F.xxhash64("doc_id", "start"))
-    by_edge = Window.partitionBy("key", "tag").orderBy("doc_id", "start")
-    return (
-        edges.withColumn("key", key)
-        .withColumn("place", F.rank().over(by_edge))
-        .where("edge is null or place > 1")
-        .select("doc_id", "start", "length")
-    )
+    if window < 2:
+        raise ValueError("a window needs at least two words")
+    checkpoint_root(docs.sparkSession)
+    found = paths(docs.where("doc_id is not null"), window, anchor, table_bits).checkpoint()
+    source = F.struct("doc_id", "start")
+    sources = found.groupBy("edge", "tag").agg(F.min(source).alias("first"), F.max(source).alias("last")).where("first != last")
+    # Joined on a new key, both sides are shuffled, which lets Spark split a path with many places.
+    sources = sources.select(F.xxhash64("edge", "tag").alias("_key"), F.col("edge").alias("_edge"), F.col("tag").alias("_tag"), "first")
+    same = (F.xxhash64("edge", "tag") == F.col("_key")) & (F.col("edge") == F.col("_edge")) & (F.col("tag") == F.col("_tag"))
+    return found.join(sources, same).where(source != F.col("first")).select("doc_id", "start", "length")
 
 
 def cut(text: str | None, starts: list[int], lengths: list[int], window: int) -> tuple[int, int, str, list[tuple[int, int]]]:
@@ -194,7 +231,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, digest_only: bool = False)
     whole. An empty table gives an empty result. Columns of these names in ``docs`` are
     replaced.
     """
-    checkpoint_root(docs.sparkSession)
     own = ["n_words", "n_removed", "kept_sha256"] if digest_only else ["n_words", "n_removed", "kept", "spans"]
     found = repeated_windows(docs, window).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list("start").alias("_starts"), F.collect_list("length").alias("_lengths")

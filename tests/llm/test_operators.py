@@ -275,3 +275,30 @@ def test_edited_texts_use_the_next_document(docs):
         edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
         assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
     assert got[1].fingerprint == got[2].fingerprint and got[1].near_next == 1.0
+
+
+def test_repeats_in_a_branching_graph_are_found_exactly(spark):
+    """Few different words make nodes with many contexts, loops and texts that end on a path."""
+    rng = np.random.default_rng(11)
+    pool = [[f"w{x}" for x in rng.integers(0, 2 + i % 4, rng.integers(3, 60))] for i in range(12)]
+    rows = [(i, " ".join(w for p in rng.integers(0, 12, rng.integers(0, 4)) for w in pool[p])) for i in range(120)]
+    rows += [(120, "a " * 50), (121, "a " * 30), (122, "b a b a b a b a b"), (123, None), (124, rows[5][1]), (125, rows[5][1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for window in (2, 5, 9):
+        seen, expected = set(), set()
+        for i, text in rows:
+            words = (text or "").split()
+            for at in range(len(words) - window + 1):
+                key = tuple(words[at : at + window])
+                if key in seen:
+                    expected.add((i, at))
+                seen.add(key)
+        found = substrings.repeated_windows(docs, window=window, table_bits=20).collect()
+        assert {(r.doc_id, r.start + i) for r in found for i in range(r.length)} == expected
+
+
+def test_a_copied_passage_is_one_path(spark):
+    passage = " ".join(f"p{i}" for i in range(200))
+    rows = [(i, f"x{i} {passage} y{i}") for i in range(6)]
+    found = substrings.paths(spark.createDataFrame(rows, "doc_id long, text string"), window=20, table_bits=24).collect()
+    assert sorted((r.doc_id, r.start, r.length) for r in found if r.length > 1) == [(i, 1, 181) for i in range(6)]
