@@ -3,7 +3,8 @@
 Each piece of evidence gives a likelihood for every language, and Bayes' rule multiplies
 them: letter triples of the visible text, the language that the markup declares, the country
 suffix of the address, and a prior for the host. Host priors are smoothed hierarchically:
-a host leans on its registered domain, and a domain on the whole crawl. All counts of pages
+a host leans on its registered domain, and a domain on the whole crawl. A page's own text does
+not count towards the priors of its host and domain. All counts of pages
 come from grouped aggregation, so hosts may have any number of pages.
 """
 
@@ -53,6 +54,12 @@ def host(url: Column) -> Column:
     return F.when(found != "", F.lower(found))
 
 
+def registered_domain(host: Column) -> Column:
+    """The last two labels of a host, or three below common second levels such as ``co.uk``."""
+    shared = host.rlike(r"\.(ac|co|com|edu|gov|net|org)\.[a-z]{2}$")
+    return F.when(shared, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+
+
 def _triple_counts(rows: DataFrame, carried: list[str], kinds: str, finish) -> DataFrame:
     """``finish(carried columns, triple counts)`` for blocks of texts in the last column."""
 
@@ -107,10 +114,10 @@ def _add(*parts: Column) -> Column:
     return reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), parts)
 
 
-def _smoothed(above: Column) -> Column:
+def _smoothed(counts: Column, above: Column) -> Column:
     """Shares of languages by ``counts``, leaning on the shares of the level above."""
-    total = F.aggregate("counts", F.lit(0.0), lambda a, x: a + x)
-    return F.zip_with("counts", above, lambda n, p: (n + F.lit(PRIOR_PAGES) * p) / (total + F.lit(PRIOR_PAGES)))
+    total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
+    return F.zip_with(counts, above, lambda n, p: (n + F.lit(PRIOR_PAGES) * p) / (total + F.lit(PRIOR_PAGES)))
 
 
 def identify(pages: DataFrame, languages: list[str], triples: np.ndarray) -> DataFrame:
@@ -139,7 +146,7 @@ def identify(pages: DataFrame, languages: list[str], triples: np.ndarray) -> Dat
 
     suffix = F.substring_index("host", ".", -1)
     by_suffix = reduce(lambda rest, item: F.when(suffix == item[0], item[1]).otherwise(rest), SUFFIX_LANGUAGES.items(), F.lit(None).cast("string"))
-    read = read.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", by_suffix)
+    read = read.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", by_suffix)
     read = read.withColumn("alone", _add(F.col("by_text"), told(F.coalesce("declared", F.lit("")), DECLARED_RIGHT), told(F.coalesce("suffix", F.lit("")), SUFFIX_RIGHT)))
     read = read.withColumn("first", F.array_position("alone", F.array_max("alone"))).checkpoint()
 
@@ -149,11 +156,16 @@ def identify(pages: DataFrame, languages: list[str], triples: np.ndarray) -> Dat
     overall = hosts.agg(F.array(*tally).alias("counts")).first()["counts"]
     overall = (np.array([x or 0.0 for x in overall]) + 1.0) / (sum(x or 0.0 for x in overall) + size)
     everywhere = F.array(*[F.lit(float(x)) for x in overall])
-    domains = hosts.groupBy("domain").agg(F.array(*tally).alias("counts")).select(F.col("domain").alias("_domain"), _smoothed(everywhere).alias("above"))
-    by_host = hosts.groupBy("host", "domain").agg(F.array(*tally).alias("counts")).join(domains, F.col("domain") == F.col("_domain"))
-    priors = by_host.select(F.concat(F.lit("//"), "host").alias("_host"), _smoothed(F.col("above")).alias("prior"))
+    domains = hosts.groupBy(F.col("domain").alias("_domain")).agg(F.array(*tally).alias("in_domain"))
+    by_host = hosts.groupBy("host", "domain").agg(F.array(*tally).alias("on_host")).join(domains, F.col("domain") == F.col("_domain"))
+    priors = by_host.select(F.concat(F.lit("//"), "host").alias("_host"), "on_host", "in_domain")
     # Joined on a new key, both sides are shuffled, which lets Spark split a hot host.
     fused = read.join(priors, F.concat(F.lit("//"), "host") == F.col("_host"), "left")
+    for level in ("on_host", "in_domain"):
+        others = F.transform(level, lambda n, i: n - (i + 1 == F.col("first")).cast("double"))
+        fused = fused.withColumn(level, others)
+    fused = fused.withColumn("above", _smoothed(F.col("in_domain"), everywhere))
+    fused = fused.withColumn("prior", _smoothed(F.col("on_host"), F.col("above")))
     prior = F.transform(F.coalesce("prior", everywhere), lambda p: F.log(p))
     fused = fused.withColumn("total", _add(F.col("alone"), prior)).withColumn("best", F.array_max("total"))
     mass = F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))

@@ -139,3 +139,13 @@ def test_training_uses_long_texts_where_there_are_no_others(spark):
     calm_score, insult = (r.score for r in scored.orderBy("doc_id").collect())
     assert calm_score < 0.3 < insult
     assert languages.train(long.withColumn("text", F.repeat("text", 3)))[0] == ["en"]
+
+
+def test_a_page_is_no_evidence_for_itself(spark):
+    known = spark.createDataFrame([(1, "the river and the hill", "en"), (2, "der Fluss und das Tal", "de")], "doc_id long, text string, lang string")
+    pages = [(1, None, "the hill"), (2, "http://lone.example/", "the hill"), (3, "http://a.co.uk/", "das Tal"), (4, "http://b.co.uk/", "das Tal")]
+    rows = languages.identify(spark.createDataFrame(pages, "page_id long, url string, html string"), *languages.train(known)).collect()
+    share = {r.page_id: r.probability for r in rows}
+    assert abs(share[1] - share[2]) < 1e-9
+    hosts = spark.createDataFrame([("a.b.co.uk",), ("www.x.de",), ("x.de",)], "host string")
+    assert [r[0] for r in hosts.select(languages.registered_domain(F.col("host"))).collect()] == ["b.co.uk", "x.de", "x.de"]
