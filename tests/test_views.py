@@ -482,6 +482,19 @@ def test_near_duplicates_miss_no_pair(spark):
     assert len(rows) == len(expected) > 60
 
 
+def test_only_texts_that_nearly_agree_are_compared(spark):
+    import random
+
+    # Made-up texts over few words, so that each word is in many of them.
+    rng = random.Random(4)
+    sets = [sorted(rng.sample([f"w{i}" for i in range(150)], 40)) for _ in range(800)]
+    sets += [[*words[1:], "other"] for words in sets[:20]]
+    table = spark.createDataFrame(list(enumerate(sets)), "_id long, _words array<string>")
+    pairs = {tuple(r) for r in similarity._candidates(table, 0.9).collect()}
+    assert {(i, 800 + i) for i in range(20)} <= pairs
+    assert len(pairs) < 40
+
+
 def test_similar_users_of_a_hot_tag(spark):
     # Made-up users who all answer one tag, half of them nothing else.
     rng = np.random.default_rng(5)
