@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import time
 
 import brute
 import pytest
@@ -65,3 +66,13 @@ def test_related_questions_often_share_a_tag(spark, data_root):
     assert {r.related_id for r in rows} <= answered and len({(r.id, r.related_id) for r in rows}) == len(rows)
     chance = sum(bool(tags[i] & tags[j]) for i in opened for j in answered) / len(opened) / len(answered)
     assert sum(bool(tags[i] & tags[j]) for i, j in first.items()) / len(first) > 3 * chance
+
+
+def test_a_word_in_every_question_costs_no_comparison_of_all(spark):
+    # Made-up texts: one word is in all of them, the other in two open or two answered ones.
+    half = 50_000
+    table = spark.range(2 * half).selectExpr("id", f"id < {half} AS answered", "array('common', concat('w', id div 2)) AS words")
+    start = time.monotonic()
+    found = related.related_answered(table).groupBy("rank", "related_id").count().collect()
+    assert sorted(map(tuple, found)) == [(1, 0, half), (2, 1, half), (3, 2, half)]
+    assert time.monotonic() - start < 120
