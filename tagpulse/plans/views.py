@@ -7,6 +7,8 @@ store under the session's shared checkpoint folder and return what they publishe
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tagpulse.sources.snapshots import ViewStore
 
 # Load batches at or below this id were folded into the stored views by their last refresh.
 STORE_CUTOFF = 300
+# So many parsed parts of an archive are kept before they are merged.
+PARSED_PARTS = 16
 
 TAG_COUNTS = "tag_counts"
 USER_TOP_TAGS = "user_top_tags"
@@ -171,16 +175,32 @@ def refresh(spark: SparkSession, data_dir: str, store: ViewStore) -> int:
     return store.publish(all_views(up_to(parse_once(spark, data_dir), cutoff)), cutoff)
 
 
-def refresh_archive(spark: SparkSession, master: MasterArchive, store: ViewStore) -> int:
+def refresh_archive(
+    spark: SparkSession, master: MasterArchive, store: ViewStore, parsed: dict[frozenset[str], DataFrame] | None = None
+) -> int:
     """Rebuild all three views from a master archive up to its latest complete batch.
 
     The cut-off is fixed first and only batches up to it are read, so batches archived
     while the refresh runs stay above the cut-off and their deltas keep applying.
+
+    A job that refreshes again and again passes the same ``parsed`` each time. It keeps the posts
+    by the archive folders that they come from, so that only lines in new folders are parsed.
     """
     version = master.log.version()
-    cutoff, lines = master.last(version), master.read(version=version)
+    cutoff, folders = master.last(version), master.folders(version)
     checkpoint_root(spark)
-    p = narrow_posts(posts.parse_posts(spread(lines))).checkpoint(eager=True)
+    parsed = {} if parsed is None else parsed
+    for known in [k for k in parsed if not k <= folders]:
+        del parsed[known]
+    fresh = folders.difference(*parsed)
+    if fresh or not parsed:
+        lines = master.read_folders(fresh, version)
+        parsed[frozenset(fresh)] = narrow_posts(posts.parse_posts(spread(lines))).checkpoint(eager=True)
+    p = reduce(DataFrame.unionByName, parsed.values())
+    if len(parsed) > PARSED_PARTS:
+        p = p.coalesce(max(spark.sparkContext.defaultParallelism, p.rdd.getNumPartitions() // len(parsed))).checkpoint(eager=True)
+        parsed.clear()
+        parsed[frozenset(folders)] = p
     return store.publish(all_views(p), cutoff)
 
 

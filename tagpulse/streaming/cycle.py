@@ -46,6 +46,7 @@ def start_refresh_cycle(
     A late record counts in its own period, against the views of that period's refresh.
     """
     spark, table = log_stream.sparkSession, BatchTable(log_stream.sparkSession, report, REPORT_SCHEMA)
+    archived: dict[frozenset[str], DataFrame] = {}
 
     def refresh(period: int) -> int:
         """The store's version after the refresh before ``period``, which runs only once."""
@@ -53,7 +54,7 @@ def start_refresh_cycle(
         done = {int(k.split("/")[1]): v for k, v in store.log.state().items() if k.startswith("refresh/")}
         if period not in done:
             # A record later than a whole period meets the oldest refresh that there was.
-            version = views.refresh_archive(spark, master, store) if period > max(done, default=period - 1) else done[min(done)]
+            version = views.refresh_archive(spark, master, store, archived) if period > max(done, default=period - 1) else done[min(done)]
             store.log.commit(lambda now: {key: version})
             return version
         return done[period]

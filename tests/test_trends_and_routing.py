@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tagpulse.operators import trends
-from tagpulse.plans import reports, streams
+from tagpulse.plans import reports, streams, views
 from tagpulse.sources import tables
 from tagpulse.sources.batches import BatchTable
 from tagpulse.sources.master import MasterArchive
@@ -232,3 +232,16 @@ def test_refresh_cycle_goes_on_after_a_failure(spark, tmp_path, monkeypatch):
     assert [tuple(r)[1:4] for r in report.collect()] == [(2, 2, 1), (2, 2, 1)]
     assert master.read().count() == 5
     assert {r.tag: r["count"] for r in live.live_tag_counts_view(store).collect()} == {"go": 2, "new": 2}
+
+
+def test_refresh_cycle_parses_each_archived_line_once(spark, tmp_path, monkeypatch):
+    log, master, store = f"{tmp_path}/log", MasterArchive(spark, f"{tmp_path}/master"), ViewStore(spark, f"{tmp_path}/store")
+    master.append(spark.createDataFrame([(question(1, "go"),)], "value string"))
+    deliver(spark, log, *[(hour, question(2 + hour, "go")) for hour in (1, 25, 26, 50, 75)])
+    parse, parsed = views.posts.parse_posts, []
+    monkeypatch.setattr(views, "PARSED_PARTS", 2)
+    monkeypatch.setattr(views.posts, "parse_posts", lambda lines: parsed.append(lines.count()) or parse(lines))
+    run_to_end(cycle.start_refresh_cycle(parquet_log_stream(spark, log), master, store, f"{tmp_path}/report", f"{tmp_path}/checkpoint"))
+    # The last refresh comes before the last record.
+    assert parsed == [1, 1, 2, 1]
+    assert {r.tag: r["count"] for r in live.live_tag_counts_view(store).collect()} == {"go": 6}
