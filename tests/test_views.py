@@ -509,3 +509,26 @@ def test_similar_users_of_a_hot_tag(spark):
     assert all(abs(r.similarity - cosines[r.owner_id, r.other_id]) < 1e-9 for r in got)
     assert all(r.similarity >= 0.9 * cosines[r.owner_id].max() - 1e-9 for r in got if r["rank"] == 1)
     assert [r.other_id for r in sorted(got, key=lambda r: r["rank"]) if r.owner_id == 2] == [0, 4, 6]
+
+
+def test_similar_users_are_exact_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SEARCHING_PROFILES", 150)
+    monkeypatch.setattr(similarity, "OFFERED_PROFILES", 200)
+    # Made-up users of 30 tags, of which the first is in most profiles.
+    rng = np.random.default_rng(6)
+    counts = np.where(rng.random((500, 30)) < 0.15, rng.integers(1, 5, (500, 30)), 0)
+    counts[:, 0] = rng.integers(1, 9, 500)
+    stats = [(i, f"t{t}", int(n)) for i, row in enumerate(counts) for t, n in enumerate(row) if n]
+    unit = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    cosines = np.round(unit @ unit.T, 12)
+    np.fill_diagonal(cosines, -1)
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :3]
+    got = similarity.similar_users(spark.createDataFrame(stats, "owner_id long, tag string, count long")).collect()
+    assert {(r.owner_id, r["rank"], r.other_id) for r in got} == {(i, k + 1, int(o)) for i, row in enumerate(best) for k, o in enumerate(row)}
+
+
+def test_similar_users_shuffle_no_candidate_pairs(spark):
+    # Made-up users who all share one tag, so that every two of them are candidates.
+    entries = [(i, i, tag, u) for i in range(400) for tag, u in (("all", 0.8), (f"t{i % 40}", 0.6))]
+    table = spark.createDataFrame(entries, "_dir long, _owner long, tag string, u double")
+    assert similarity._best_partners(table, 4).count() == 4 * 400
