@@ -103,6 +103,22 @@ def test_parse_edge_cases_match_xml_parser(spark):
                 assert mine[field] == expected[field], (field, line)
 
 
+def test_characters_that_xml_forbids(spark):
+    codes = [*range(0x20), 0x20, 0x7F, 0x85, 0xD7FF, 0xE000, 0xFFFD, 0xFFFE, 0xFFFF, 0x10000, 0x1FFFE, 0x10FFFF]
+    rows = spark.createDataFrame([(c, f'<row Id="{chr(c)}" />') for c in codes], "code INT, value STRING")
+    refused = {r.code for r in rows.where(~xml.is_element_line("value")).collect()}
+    assert refused == {*range(0x20), 0xFFFE, 0xFFFF} - {0x9, 0xA, 0xD}
+
+
+def test_parse_of_some_columns_equals_the_whole_parse(spark, odd_dir):
+    lines = tables.post_lines(spark, odd_dir)
+    whole = posts.parse_lines(lines, ["Body"], keep_value=True).where("is_post").select("value", "tags", "owner_raw", "Body")
+    again = posts.parse_lines(whole.select("value"), ["Body"], (), True, ["tags", "owner_raw"], known_posts=True)
+    assert again.columns == ["value", "is_post", "tags", "owner_raw", "Body"]
+    assert again.where("not is_post").isEmpty()
+    assert whole.exceptAll(again.drop("is_post")).isEmpty() and again.drop("is_post").exceptAll(whole).isEmpty()
+
+
 def test_parse_keeps_repeats_and_batch(spark):
     lines = spark.createDataFrame(
         [('<row Id="1" PostTypeId="1" Tags="&lt;a&gt;"/>', 3)] * 3 + [("<posts>", 4)], tables.POST_LINES_SCHEMA
